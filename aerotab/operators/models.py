@@ -11,11 +11,12 @@ fixed seed.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark import StorageLevel
+
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressor
-from pyspark.ml.tuning import CrossValidator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,32 +154,38 @@ def tune_forest(
 ) -> tuple[list[tuple[tuple[int, int, int], float]], object, tuple[int, int, int]]:
     """Grid search over forest settings with fixed folds.
 
-    Every point is fitted on two of three folds and scored on the third; the
-    lowest mean RMSE wins and is refitted on all of ``train``.  Bins below the
-    largest category count are raised to it, while results keep the grid
-    value.  Returns ``[(point, mean_rmse)]``, the refitted best model and the
-    best point.
+    Every point is fitted on the other folds and scored on each fold; the
+    lowest mean RMSE wins (ties: first in grid order) and is refitted on all
+    of ``train``.  Bins below the largest category count are raised to it,
+    so several grid points can share one effective setting; each effective
+    setting is fitted once per fold and its result reported for every grid
+    point that maps to it.  Fits of one fold run in ``parallelism`` threads
+    against the persisted fold data.  Returns ``[(point, mean_rmse)]``, the
+    refitted best model and the best point.
     """
     points = grid_points(grid)
     need = largest_category_count(train)
-    est = RandomForestRegressor(featuresCol="features", labelCol=label, seed=seed)
-    maps = [
-        {est.numTrees: t, est.maxDepth: d, est.maxBins: max(b, need)}
-        for (t, d, b) in points
-    ]
-    cv = CrossValidator(
-        estimator=est,
-        estimatorParamMaps=maps,
-        evaluator=RegressionEvaluator(labelCol=label, predictionCol="prediction", metricName="rmse"),
-        numFolds=folds,
-        foldCol=fold_col,
-        parallelism=parallelism,
-        seed=seed,
-    )
-    cv_model = cv.fit(train)
-    results = list(zip(points, [float(m) for m in cv_model.avgMetrics]))
+    effective = {p: ForestSettings(p[0], p[1], max(p[2], need), seed) for p in points}
+    unique = list(dict.fromkeys(effective.values()))
+    sums = {u: 0.0 for u in unique}
+    for k in range(folds):
+        fit_rows = train.where(F.col(fold_col) != k).persist(StorageLevel.MEMORY_AND_DISK)
+        held = train.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)
+
+        def run(u: ForestSettings, fit_rows=fit_rows, held=held) -> float:
+            model = forest(fit_rows, u, label=label)
+            return regression_metrics(model.transform(held), label, "prediction").first()["rmse"]
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            for u, rmse in zip(unique, pool.map(run, unique)):
+                sums[u] += float(rmse)
+        fit_rows.unpersist()
+        held.unpersist()
+    results = [(p, sums[effective[p]] / folds) for p in points]
     best_index = min(range(len(results)), key=lambda i: results[i][1])
-    return results, cv_model.bestModel, points[best_index]
+    best_point = points[best_index]
+    best_model = forest(train, effective[best_point], label=label)
+    return results, best_model, best_point
 
 
 def tuning_table(spark, results, best_point, test_rmse: float | None) -> DataFrame:

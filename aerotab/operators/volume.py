@@ -23,13 +23,14 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 
 def with_group_count(
-    df: DataFrame, keys: Sequence[str], name: str, counted: DataFrame | None = None
+    df: DataFrame, keys: Sequence[str], name: str, counts: DataFrame | None = None
 ) -> DataFrame:
-    """``df`` plus column ``name``: the rows of ``counted`` (default ``df``) sharing its keys.
+    """``df`` plus column ``name``: how many rows share its keys.
 
-    Rows whose keys never occur in ``counted`` get 0.
+    Counted over ``df`` itself, or taken from ``counts`` (the keys and a
+    column ``name``) when given; keys missing from ``counts`` get 0.
     """
-    counts = count_by(counted if counted is not None else df, keys, name)
+    counts = counts if counts is not None else count_by(df, keys, name)
     joined = join_on_keys(df, counts, keys, how="left")
     return joined.withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint")))
 

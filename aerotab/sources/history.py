@@ -94,11 +94,12 @@ def write_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("
 
     Dynamic partition overwrite replaces only the partitions this write
     produces, so a rerun over one month leaves the other months alone.  Rows
-    are clustered by the partition columns first, so each task writes few
-    files instead of one per partition it happens to see.
+    are rebalanced by the partition columns first, so each task writes few
+    files; adaptive execution splits a partition larger than the advisory
+    size across several tasks, so one big month never lands in one task.
     """
     (
-        df.repartition(*[F.col(c) for c in partition_by])
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
