@@ -37,8 +37,25 @@ def number_text(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t)
 
 
+def _framed_like_number(t: Column) -> Column:
+    """First character a digit or sign and last character a digit."""
+    first = F.ascii(t)
+    last = F.ascii(F.substring(t, -1, 1))
+    return (first.between(48, 57) | (first == 43) | (first == 45)) & last.between(48, 57)
+
+
 def text_to_double(c: Column) -> Column:
-    return number_text(c).try_cast(T.DoubleType())
+    """A decimal number read from text, else null.
+
+    Whole numbers take a fast path: text framed by a digit or sign and a
+    digit, without a decimal point, is a number exactly when it casts to a
+    64-bit integer.  Everything else (fractions, numbers beyond 64 bits) is
+    checked against the decimal-number pattern before it is cast.
+    """
+    t = ascii_trim(c)
+    whole = F.when(F.instr(t, ".") == 0, t.try_cast(T.LongType()))
+    slow = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(T.DoubleType()))
+    return F.when(_framed_like_number(t), F.coalesce(whole.cast(T.DoubleType()), slow))
 
 
 def text_to_int(c: Column) -> Column:

@@ -16,12 +16,15 @@ from aerotab import schema as S
 
 def test_number_reading(spark):
     texts = ["12", " 15", "15 ", "\t-3\n", "12.5", "-12.5", "NA", "", "?", "N/A", "na", "null", "-", "NaN",
-             "Infinity", "1e5", None]
+             "Infinity", "1e5", None, "\x015", "5\x01", "+-5", "1.", ".5", "--", "1.5.2", "1d", "0x10"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     rows = df.select(text_to_double(F.col("t")).alias("d"), text_to_int(F.col("t")).alias("i")).collect()
     got = [(r["d"], r["i"]) for r in rows]
     assert got[:6] == [(12.0, 12), (15.0, 15), (15.0, 15), (-3.0, -3), (12.5, 12), (-12.5, -12)]
     assert all(d is None and i is None for d, i in got[6:])
+    more = spark.createDataFrame([("+5",), ("007",), ("99999999999999999999",), ("-0.25",)], "t string")
+    vals = [r[0] for r in more.select(text_to_double(F.col("t"))).collect()]
+    assert vals == [5.0, 7.0, 1e20, -0.25]
 
 
 def test_part_of_day_boundaries(spark):
