@@ -58,6 +58,44 @@ def constant_column_names(
     return [c for i, c in enumerate(candidates) if row[f"_c{i}"]]
 
 
+def cleaning_facts(
+    df: DataFrame, protect: Iterable[str], arr_delay: Column, distance: Column, flag: str = S.FILTER_COLUMN
+) -> tuple[list[str], dict[str, int]]:
+    """Constant columns and the row counts of the two filters, in one aggregation pass.
+
+    Returns the names of the single-valued columns (protected ones never)
+    and the counts ``rows``, ``flown``, ``cancelled`` and ``usable`` (flown
+    with ``arr_delay`` and ``distance`` present).
+    """
+    protect = set(protect)
+    candidates = [c for c in df.columns if c not in protect]
+    flown = F.col(flag) == 0
+    usable = flown & arr_delay.isNotNull() & ~F.isnan(arr_delay) & distance.isNotNull() & ~F.isnan(distance)
+    aggs = _single_value_aggs(candidates) + [
+        F.count_if(flown).alias("_flown"),
+        F.count_if(F.col(flag) == 1).alias("_cancelled"),
+        F.count_if(usable).alias("_usable"),
+    ]
+    flags = [_is_single_value(i).alias(f"_c{i}") for i in range(len(candidates))]
+    row = df.agg(*aggs).select(*flags, "_rows", "_flown", "_cancelled", "_usable").first()
+    removed = [c for i, c in enumerate(candidates) if row[f"_c{i}"]]
+    counts = {"rows": row["_rows"], "flown": row["_flown"], "cancelled": row["_cancelled"], "usable": row["_usable"]}
+    return removed, counts
+
+
+AUDIT_SCHEMA = (
+    "step string, rows_before bigint, rows_after bigint, removed bigint, cancelled_before bigint, cancelled_after bigint"
+)
+
+
+def audit_rows(counts: dict[str, int]) -> list[tuple]:
+    """The two audit rows (cancel filter, missing-value drop) from :func:`cleaning_facts` counts."""
+    return [
+        ("cancel_filter", counts["rows"], counts["flown"], counts["rows"] - counts["flown"], counts["cancelled"], 0),
+        ("missing_drop", counts["flown"], counts["usable"], counts["flown"] - counts["usable"], 0, 0),
+    ]
+
+
 def drop_constant(df: DataFrame, protect: Iterable[str] = (), columns: Iterable[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Remove single-valued columns; returns the table and the removed names."""
     names = constant_column_names(df, columns, protect)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,6 +49,75 @@ def one_hot_stages(columns: Sequence[str], handle_invalid: str = "skip") -> list
     return stages
 
 
+def frequency_labels(df: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Distinct non-null values of each column, most frequent first, ties by value.
+
+    One aggregation for all columns (counts combine on the map side); only
+    the distinct categories reach the driver, where a fitted indexer keeps
+    them anyway.
+    """
+    texts = df.select(*[F.col(c).cast(T.StringType()).alias(c) for c in columns])
+    counts = (
+        texts.unpivot([], list(columns), "column", "value")
+        .where(F.col("value").isNotNull())
+        .groupBy("column", "value")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+    labels: dict[str, list[str]] = {c: [] for c in columns}
+    for r in sorted(counts, key=lambda r: (-r["n"], r["value"])):
+        labels[r["column"]].append(r["value"])
+    return labels
+
+
+def fit_encoders(
+    df: DataFrame,
+    code_columns: Sequence[str],
+    one_hot_columns: Sequence[str],
+    code_invalid: str = "skip",
+    code_suffix: str = "_encoded",
+) -> PipelineModel:
+    """Fitted category codes and one-hot encoders, from one frequency count.
+
+    Equivalent to fitting frequency-ordered string indexers and a one-hot
+    encoder, but the data is read once: the indexers are built from the
+    label lists, and the one-hot encoder takes its widths from the indexers'
+    metadata.
+    """
+    labels = frequency_labels(df, list(code_columns) + list(one_hot_columns))
+    stages = [
+        StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}{code_suffix}", handleInvalid=code_invalid)
+        for c in code_columns
+    ]
+    # A single category one-hot encodes to a zero-width vector (the last
+    # category is all zeros); such a column contributes no slot and is not
+    # encoded at all.
+    encoded = [c for c in one_hot_columns if len(labels[c]) >= 2]
+    for c in encoded:
+        stages.append(StringIndexerModel.from_labels(labels[c], inputCol=c, outputCol=f"{c}Index", handleInvalid="skip"))
+    if encoded:
+        indexed = PipelineModel(stages=stages).transform(df.limit(0))
+        stages.append(
+            OneHotEncoder(
+                inputCols=[f"{c}Index" for c in encoded],
+                outputCols=[f"{c}Vec" for c in encoded],
+                dropLast=True,
+            ).fit(indexed)
+        )
+    return PipelineModel(stages=stages)
+
+
+def encoded_inputs(model: PipelineModel, inputs: Sequence[str]) -> list[str]:
+    """``inputs`` without one-hot vectors the fitted ``model`` does not produce."""
+    produced = set()
+    for stage in model.stages:
+        for param in ("outputCol", "outputCols"):
+            if stage.hasParam(param) and stage.isDefined(stage.getParam(param)):
+                value = stage.getOrDefault(stage.getParam(param))
+                produced.update([value] if isinstance(value, str) else value)
+    return [c for c in inputs if not c.endswith("Vec") or c in produced]
+
+
 def assembler(inputs: Sequence[str], output: str = "features", handle_invalid: str = "skip") -> VectorAssembler:
     """Concatenate ``inputs`` into one vector; rows with a null or NaN input are skipped."""
     return VectorAssembler(inputCols=list(inputs), outputCol=output, handleInvalid=handle_invalid)

@@ -112,11 +112,6 @@ class ModelInput:
         return self.table.where(F.col("split") == "test")
 
 
-def encoder_stages(code_invalid: str = "skip") -> list:
-    """Category codes for carrier and airports, then one-hot part of day and season."""
-    return [encode.label_encoder(S.CATEGORICAL_COLUMNS, handle_invalid=code_invalid)] + encode.one_hot_stages(ONE_HOT_COLUMNS)
-
-
 def build_model_input(
     rows: DataFrame,
     out_dir: str,
@@ -129,11 +124,12 @@ def build_model_input(
     encoders are fitted on them, as the codes are defined over those rows.
     The split hashes the feature-table values of each row with ``seed``.
     """
-    encoders = encode.fit_pipeline(rows, encoder_stages())
+    encoders = encode.fit_encoders(rows, S.CATEGORICAL_COLUMNS, ONE_HOT_COLUMNS)
     usable = clean.drop_missing(rows, ["ArrDelay", "Distance"])
     hashed = [c for c in FEATURE_TABLE_COLUMNS if c in usable.columns]
     labelled = encoders.transform(usable.withColumn("split", encode.split_label(hashed, seed)))
-    assembled = encode.assembler(MODEL_INPUTS).transform(labelled)
+    inputs = tuple(encode.encoded_inputs(encoders, MODEL_INPUTS))
+    assembled = encode.assembler(inputs).transform(labelled)
     out = assembled.select(
         "split", F.col(S.TARGET_COLUMN).alias("label"), "features",
         *[F.col(c) for c in carry if c in assembled.columns],
@@ -142,7 +138,7 @@ def build_model_input(
     path = f"{out_dir}/model_input"
     out.write.mode("overwrite").parquet(path)
     encoders.write().overwrite().save(f"{out_dir}/encoders")
-    return ModelInput(spread(rows.sparkSession.read.parquet(path)), encoders, MODEL_INPUTS, path)
+    return ModelInput(spread(rows.sparkSession.read.parquet(path)), encoders, inputs, path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -163,23 +159,32 @@ def spread(df: DataFrame) -> DataFrame:
 class PreparedFlights:
     """Outputs of the cleaning and feature steps of the delay pipeline."""
 
-    rows: DataFrame                 # feature rows before the missing-value drop
+    rows: DataFrame                 # written feature rows, before the missing-value drop
     removed_constant: list[str]
     audit: DataFrame
-    flown: DataFrame                # cleaned, non-cancelled stored rows
 
 
-def prepare_flights(raw: DataFrame, keep: Sequence[str] = ()) -> PreparedFlights:
-    """Forbidden and constant columns removed, row audit taken, flown flights featured."""
+def prepare_flights(raw: DataFrame, out_dir: str, keep: Sequence[str] = ()) -> PreparedFlights:
+    """Forbidden and constant columns removed, row audit taken, flown flights featured and written.
+
+    Constant columns and the audit counts come from one aggregation pass.
+    The feature rows are written once under ``out_dir`` and read back, so
+    the encoders, the profile and the model input never recompute them.
+    """
+    spark = raw.sparkSession
     cleaned = clean.drop_forbidden(raw)
-    cleaned, removed = clean.drop_constant(cleaned, protect=S.PROTECTED_COLUMNS + tuple(keep))
-    audit = clean.row_audit(cleaned, read_double(cleaned, "ArrDelay"), read_double(cleaned, "Distance"))
-    flown = clean.filter_cancelled(cleaned)
-    return PreparedFlights(feature_rows(flown, keep), removed, audit, flown)
+    removed, counts = clean.cleaning_facts(
+        cleaned, S.PROTECTED_COLUMNS + tuple(keep), read_double(cleaned, "ArrDelay"), read_double(cleaned, "Distance")
+    )
+    flown = clean.filter_cancelled(cleaned.drop(*removed))
+    path = f"{out_dir}/feature_rows"
+    feature_rows(flown, keep).write.mode("overwrite").parquet(path)
+    audit = spark.createDataFrame(clean.audit_rows(counts), clean.AUDIT_SCHEMA)
+    return PreparedFlights(spread(spark.read.parquet(path)), removed, audit)
 
 
 def model_input_for(spark: SparkSession, source: str, out_dir: str, keep: Sequence[str] = ()) -> ModelInput:
-    prepared = prepare_flights(history(spark, source), keep)
+    prepared = prepare_flights(history(spark, source), out_dir, keep)
     return build_model_input(prepared.rows, out_dir, carry=("UniqueCarrier", "PartOfDay", *keep))
 
 
@@ -194,8 +199,8 @@ def feature_vector_layout(spark: SparkSession, source: str, out_dir: str | None
     """What each slot of the feature vector holds: source column, one-hot category, category count."""
     flown = clean.filter_cancelled(history(spark, source))
     rows = feature_rows(flown)
-    encoders = encode.fit_pipeline(rows, encoder_stages())
-    sample = encode.assembler(MODEL_INPUTS).transform(encoders.transform(rows.limit(0)))
+    encoders = encode.fit_encoders(rows, S.CATEGORICAL_COLUMNS, ONE_HOT_COLUMNS)
+    sample = encode.assembler(encode.encoded_inputs(encoders, MODEL_INPUTS)).transform(encoders.transform(rows.limit(0)))
     layout = []
     for s in encode.vector_layout(sample):
         name = s["name"]
@@ -299,7 +304,7 @@ def label_integrity_check(spark: SparkSession, source: str, out_dir: str | None
     """Model labels equal the target read from their own input rows; no forbidden column is an input."""
     out_dir = out_dir or scratch_path(spark, "label_integrity_check")
     raw = history(spark, source).withColumn("_arr_text", F.col(S.TARGET_COLUMN))
-    prepared = prepare_flights(raw, keep=("_arr_text",))
+    prepared = prepare_flights(raw, out_dir, keep=("_arr_text",))
     mi = build_model_input(prepared.rows, out_dir, carry=("_arr_text",))
     altered = ~F.col("label").eqNullSafe(text_to_double(F.col("_arr_text")))
     n_forbidden = models.forbidden_inputs(mi.inputs, S.FORBIDDEN_COLUMNS)
@@ -328,11 +333,10 @@ def run_delay_pipeline(raw: DataFrame, out_dir: str) -> PipelineRun:
     returns one metrics row per model.
     """
     spark = raw.sparkSession
-    prepared = prepare_flights(raw)
+    prepared = prepare_flights(raw, out_dir)
     prepared.audit.write.mode("overwrite").parquet(f"{out_dir}/row_audit")
-    profile_report(read_numbers(prepared.flown, [c for c in S.PROFILE_COLUMNS if c in prepared.flown.columns])).write.mode(
-        "overwrite"
-    ).parquet(f"{out_dir}/profile")
+    profiled = [c for c in S.PROFILE_COLUMNS if c in prepared.rows.columns]
+    profile_report(prepared.rows.select(*profiled), profiled).write.mode("overwrite").parquet(f"{out_dir}/profile")
     mi = build_model_input(prepared.rows, out_dir)
     n_train, n_test = _split_counts(mi)
     if n_train == 0 or n_test == 0:
@@ -380,21 +384,24 @@ def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | N
     raw = history(spark, source)
     cleaned = clean.drop_forbidden(raw)
     cleaned, _ = clean.drop_constant(cleaned, protect=S.PROTECTED_COLUMNS)
-    codes = encode.fit_pipeline(cleaned, [encode.label_encoder(S.CATEGORICAL_COLUMNS, handle_invalid="skip")])
+    codes = encode.fit_encoders(cleaned, S.CATEGORICAL_COLUMNS, ())
     profile_report(read_numbers(cleaned, [c for c in S.PROFILE_COLUMNS if c in cleaned.columns])).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/profile")
-    rows = feature_rows(clean.filter_cancelled(cleaned))
-    one_hot = encode.fit_pipeline(rows, encode.one_hot_stages(ONE_HOT_COLUMNS))
+    rows_path = f"{out_dir}/feature_rows"
+    feature_rows(clean.filter_cancelled(cleaned)).write.mode("overwrite").parquet(rows_path)
+    rows = spread(spark.read.parquet(rows_path))
+    one_hot = encode.fit_encoders(rows, (), ONE_HOT_COLUMNS)
     usable = clean.drop_missing(rows, ["ArrDelay", "Distance"])
     hashed = [c for c in FEATURE_TABLE_COLUMNS if c in usable.columns]
     labelled = one_hot.transform(codes.transform(usable.withColumn("split", encode.split_label(hashed, SPLIT_SEED))))
-    assembled = encode.assembler(MODEL_INPUTS).transform(labelled)
+    inputs = tuple(encode.encoded_inputs(one_hot, MODEL_INPUTS))
+    assembled = encode.assembler(inputs).transform(labelled)
     path = f"{out_dir}/model_input"
     assembled.select(
         "split", F.col(S.TARGET_COLUMN).alias("label"), "features", encode.fold_index(hashed, FOLD_SEED).alias("fold")
     ).write.mode("overwrite").parquet(path)
-    mi = ModelInput(spread(spark.read.parquet(path)), codes, MODEL_INPUTS, path)
+    mi = ModelInput(spread(spark.read.parquet(path)), codes, inputs, path)
     n_train, _ = _split_counts(mi)
     results, tuned, _ = models.tune_forest(mi.train(), "fold", parallelism=parallelism)
     tuned.write().overwrite().save(f"{out_dir}/tuned_forest")
@@ -405,3 +412,27 @@ def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | N
     )
     out.write.mode("overwrite").parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
+
+
+# --- reference SQL -------------------------------------------------------------
+
+def _feature_sql() -> str:
+    from aerotab.plans import reports as R
+    from aerotab.plans import sqltext as q
+
+    return f"""
+WITH flown AS (
+  SELECT Year, Month, DayofMonth, DayOfWeek, {q.as_int('DepTime')} AS DepTime, CRSDepTime, CRSArrTime, UniqueCarrier,
+         FlightNum, {q.as_int('CRSElapsedTime')} AS CRSElapsedTime, {q.as_double('DepDelay')} AS DepDelay, Origin, Dest,
+         {q.as_double('Distance')} AS Distance, {q.as_double('ArrDelay')} AS ArrDelay
+  FROM ontime WHERE Cancelled = 0),
+v AS (SELECT *, count(*) OVER (PARTITION BY Year, Month, DayofMonth) AS DailyFlightVolume FROM flown)
+SELECT Year, Month, DayofMonth, DayOfWeek, DepTime, CRSDepTime, CRSArrTime, UniqueCarrier, FlightNum, CRSElapsedTime,
+       DepDelay, Origin, Dest, Distance, ArrDelay, {R._sql_part_of_day('DepTime')} AS PartOfDay,
+       {R._sql_weekend('DayOfWeek')} AS IsWeekend, {R._sql_season('Month')} AS Season,
+       concat_ws('-', CAST(Month AS VARCHAR), CAST(DayofMonth AS VARCHAR)) AS FlightDate, DailyFlightVolume
+FROM v WHERE ArrDelay IS NOT NULL AND Distance IS NOT NULL
+"""
+
+
+FLIGHT_FEATURE_BUILD_SQL = _feature_sql()

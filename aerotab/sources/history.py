@@ -24,15 +24,31 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def spread_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all task slots when its source has fewer splits than slots.
+
+    A Parquet row group cannot be split, so a small table written as one
+    row group scans in a single task and leaves the other cores idle while
+    numbers are parsed.  Such an input is redistributed round-robin right
+    after the scan (filters and column pruning still reach the scan below
+    it).  An input with at least as many splits as slots, as any large
+    table has, is returned unchanged, so this never shuffles big data.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_history(spark: SparkSession, location: str | Sequence[str]) -> DataFrame:
     """The stored flight history at ``location`` (a path, glob or list of them)."""
     paths = [location] if isinstance(location, str) else list(location)
-    return spark.read.schema(S.HISTORY_SCHEMA).parquet(*paths)
+    return spread_input(spark.read.schema(S.HISTORY_SCHEMA).parquet(*paths))
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Any table of a folder of Parquet tables, with the schema stored in it."""
-    return spark.read.parquet(table_path(base, name))
+    return spread_input(spark.read.parquet(table_path(base, name)))
 
 
 def history(spark: SparkSession, base: str) -> DataFrame:

@@ -114,6 +114,10 @@ def test_label_encoder_and_one_hot(spark):
     assert rows["a"] == (1.0, (0.0, 1.0, 0.0))
     assert rows["b"] == (2.0, (0.0, 0.0, 1.0))
     assert rows["c"] == (3.0, (0.0, 0.0, 0.0))
+    one_pass = encode.fit_encoders(df.withColumn("other", F.col("cat")), ["cat"], ["other"])
+    again = {r["cat"]: (r["cat_encoded"], tuple(r["otherVec"].toArray())) for r in one_pass.transform(
+        df.withColumn("other", F.col("cat"))).collect()}
+    assert again == rows
 
 
 def test_split_does_not_depend_on_partitioning(spark):
