@@ -84,6 +84,29 @@ def read_batch_folders(spark: SparkSession, path: str, schema: T.StructType) ->
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def update_log_sink(path: str) -> Callable[[DataFrame, int], None]:
+    """Append each batch's updated rows (running values of the keys it changed).
+
+    A batch writes only what it changed, into its own ``batch=<id>`` folder
+    (a replayed batch overwrites it), so the cost of a batch does not grow
+    with the size of the result.  :func:`read_update_log` gives the latest
+    value of every key.
+    """
+    return batch_folder_sink(path)
+
+
+def read_update_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """The latest row of every key written through :func:`update_log_sink`.
+
+    ``max_by`` over the batch number is an algebraic aggregate, so the
+    compaction combines on the map side.
+    """
+    log = spark.read.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in values]), F.col("batch")).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def upsert_sink(path: str, keys: Sequence[str] | None) -> Callable[[DataFrame, int], None]:
     """Keep one row per key: each batch's rows replace the stored rows with the same keys.
 
@@ -149,8 +172,8 @@ def run_daily_volume(spark: SparkSession, source_folder: str, checkpoint: str, s
                      max_files_per_trigger: int | None = 1) -> DataFrame:
     """Stream the history, keep per-date counts in state, upsert changed dates into ``sink``."""
     counts = daily_volume(history_stream(spark, source_folder, max_files_per_trigger))
-    run_to_end(_start(counts, checkpoint, upsert_sink(sink, DATE_KEYS), "update", "daily_volume"))
-    return read_upserted(spark, sink).select(*DATE_KEYS, F.col("flights").cast(T.LongType()))
+    run_to_end(_start(counts, checkpoint, update_log_sink(sink), "update", "daily_volume"))
+    return read_update_log(spark, sink, DATE_KEYS).select(*DATE_KEYS, F.col("flights").cast(T.LongType()))
 
 
 def _run_global(spark: SparkSession, agg: DataFrame, structs: list[Column], key: str,
@@ -262,8 +285,8 @@ def hourly_departures(stream: DataFrame, allowed_lateness: str | None = None) ->
 def run_hourly_departures(spark: SparkSession, source_folder: str, checkpoint: str, sink: str,
                           max_files_per_trigger: int | None = 1) -> DataFrame:
     counts = hourly_departures(history_stream(spark, source_folder, max_files_per_trigger))
-    run_to_end(_start(counts, checkpoint, upsert_sink(sink, ["Origin", "window_start"]), "update", "hourly_departures"))
-    return read_upserted(spark, sink).select(
+    run_to_end(_start(counts, checkpoint, update_log_sink(sink), "update", "hourly_departures"))
+    return read_update_log(spark, sink, ["Origin", "window_start"]).select(
         "Origin", F.col("window_start").cast(T.TimestampNTZType()), F.col("flights").cast(T.LongType()))
 
 
