@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerotab.operators.joins import join_on_keys
-
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], accuracy: int = 10_000
@@ -76,25 +75,29 @@ def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
     partial merge), so the shuffle carries at most one row per distinct key
     and task, and a key holding a third of the rows costs no more than any
     other.  The estimate is the exact count, which meets any error bound.
+    The per-key counts are persisted; the grand total is summed from them.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate"))
-    total = counts.agg(F.sum("estimate").alias("n_total"))
-    with_total = counts.withColumn("_one", F.lit(1)).join(
-        F.broadcast(total.withColumn("_one", F.lit(1))), "_one"
-    )
-    return with_total.where(F.col("estimate") >= F.lit(support) * F.col("n_total")).select(
-        key, F.col("estimate").cast(T.LongType()), F.col("n_total").cast(T.LongType())
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate")).persist(StorageLevel.MEMORY_AND_DISK)
+    total = counts.agg(F.sum("estimate")).first()[0] or 0
+    return counts.where(F.col("estimate") >= F.lit(support * total)).select(
+        key, F.col("estimate").cast(T.LongType()), F.lit(total).cast(T.LongType()).alias("n_total")
     )
 
 
-def approx_fence_outliers(
-    long: DataFrame, fences: DataFrame
-) -> DataFrame:
-    """Exact outlier counts of long-form ``(column, value)`` rows against per-column fences.
+def outside_counts(df: DataFrame, fences: Mapping[str, tuple[float | None, float | None]]) -> dict[str, int]:
+    """Exact count of values strictly outside ``(lower, upper)`` per column, in one pass.
 
-    ``fences`` has one row per column (``column, lower, upper``); its size is
-    bounded by the column count, and the join broadcasts it after measuring.
+    The fences are literals, so the counts are one wide aggregation inside
+    generated code; a column without fences counts 0.
     """
-    joined = join_on_keys(long, fences, ["column"])
-    outside = (F.col("value") < F.col("lower")) | (F.col("value") > F.col("upper"))
-    return joined.groupBy("column").agg(F.count_if(outside).alias("n_outliers"))
+    aggs = []
+    names = list(fences)
+    for i, c in enumerate(names):
+        lo, hi = fences[c]
+        if lo is None or hi is None:
+            aggs.append(F.lit(0).cast(T.LongType()).alias(f"o{i}"))
+        else:
+            x = F.col(c).cast(T.DoubleType())
+            aggs.append(F.count_if((x < F.lit(lo)) | (x > F.lit(hi))).alias(f"o{i}"))
+    row = df.agg(*aggs).first()
+    return {c: int(row[f"o{i}"]) for i, c in enumerate(names)}

@@ -19,8 +19,7 @@ from aerotab import schema as S
 from aerotab.functions import calendar as cal
 from aerotab.functions.numbers import ascii_trim, read_double, read_int
 from aerotab.operators import approx
-from aerotab.operators.distribution import QUARTILES, QUARTILES_AND_MEDIAN, describe_value
-from aerotab.operators.joins import join_on_keys
+from aerotab.operators.distribution import COUNT, QUARTILES, QUARTILES_AND_MEDIAN, VALUE, describe_counts, describe_value
 from aerotab.operators.metrics import regression_metrics
 from aerotab.plans import sqltext as q
 from aerotab.sources.history import history, read_numbers
@@ -40,26 +39,39 @@ def _flown(spark: SparkSession, source: str, columns) -> DataFrame:
 # --- delay distributions ---------------------------------------------------
 
 def carrier_delay_profile(spark: SparkSession, source: str) -> DataFrame:
-    """Per carrier: flights, cancellations, diversions and the arrival-delay distribution of flown flights."""
+    """Per carrier: flights, cancellations, diversions and the arrival-delay distribution of flown flights.
+
+    One scan: rows are counted per (carrier, cancelled, diverted, delay
+    value) with map-side combining, and every figure, quantiles included,
+    comes from those counts in one partitioning.
+    """
     h = history(spark, source)
-    arr = read_double(h, "ArrDelay")
-    delays = h.select("UniqueCarrier", F.when(_is_flown(), arr).alias("ArrDelay"), S.FILTER_COLUMN, "Diverted")
-    counts = delays.groupBy("UniqueCarrier").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("Cancelled") == 1).alias("n_cancelled"),
-        F.count_if(F.col("Diverted") == 1).alias("n_diverted"),
-        F.count_if(F.col("ArrDelay") >= 15).alias("_late"),
+    arr = F.when(_is_flown(), read_double(h, "ArrDelay"))
+    counts = (
+        h.select(
+            "UniqueCarrier",
+            (F.col("Cancelled") == 1).alias("_c"),
+            (F.col("Diverted") == 1).alias("_d"),
+            arr.alias(VALUE),
+        )
+        .groupBy("UniqueCarrier", "_c", "_d", VALUE)
+        .agg(F.count(F.lit(1)).alias(COUNT))
     )
-    dist = describe_value(
-        delays.where(F.col("ArrDelay").isNotNull()), F.col("ArrDelay"), ["UniqueCarrier"],
-        quantiles=QUARTILES_AND_MEDIAN, moments=True,
-    ).select("UniqueCarrier", F.col("n").alias("n_delay"), F.col("mean").alias("mean_delay"), "q1", "median", "q3")
-    out = join_on_keys(counts, dist, ["UniqueCarrier"], how="left")
-    return out.select(
-        "UniqueCarrier", "n_rows", "n_cancelled", "n_diverted",
-        F.coalesce(F.col("n_delay"), F.lit(0).cast(T.LongType())).alias("n_delay"),
-        "mean_delay", "q1", "median", "q3",
-        F.when(F.col("n_delay") > 0, F.col("_late") / F.col("n_delay")).alias("share_late"),
+    cnt = F.col(COUNT)
+    zero = F.lit(0).cast(T.LongType())
+    extra = {
+        "n_rows": F.sum(cnt),
+        "n_cancelled": F.sum(F.when(F.col("_c"), cnt).otherwise(zero)),
+        "n_diverted": F.sum(F.when(F.col("_d"), cnt).otherwise(zero)),
+        "_late": F.sum(F.when(F.col(VALUE) >= 15, cnt).otherwise(zero)),
+    }
+    d = describe_counts(counts, ["UniqueCarrier"], quantiles=QUARTILES_AND_MEDIAN, moments=True,
+                        by_column=False, extra=extra)
+    return d.select(
+        "UniqueCarrier", F.col("n_rows").cast(T.LongType()), F.col("n_cancelled").cast(T.LongType()),
+        F.col("n_diverted").cast(T.LongType()), F.col("n").alias("n_delay"), F.col("mean").alias("mean_delay"),
+        "q1", "median", "q3",
+        F.when(F.col("n") > 0, F.col("_late") / F.col("n")).alias("share_late"),
     )
 
 
@@ -430,19 +442,25 @@ def approx_top_origins(spark: SparkSession, source: str, support: float = 0.02)
 
 
 def approx_outlier_counts(spark: SparkSession, source: str, accuracy: int = 10_000) -> DataFrame:
-    """Tukey fences from approximate quartiles, with the exact count of values outside them."""
+    """Tukey fences from approximate quartiles, with the exact count of values outside them.
+
+    Two passes: one sketches the quartiles of every column; the fences (two
+    numbers per column) are then applied as literals in one wide count.
+    """
     flown = _flown(spark, source, S.PROFILE_COLUMNS)
-    qs = approx.approx_quantiles(flown, S.PROFILE_COLUMNS, QUARTILES, accuracy)
-    fences = qs.select(
-        "column", "n", "q1", "q3",
-        (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("lower"),
-        (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("upper"),
+    qs = approx.approx_quantiles(flown, S.PROFILE_COLUMNS, QUARTILES, accuracy).collect()
+    fences = {}
+    for r in qs:
+        if r["q1"] is None:
+            fences[r["column"]] = (None, None)
+        else:
+            spread = r["q3"] - r["q1"]
+            fences[r["column"]] = (r["q1"] - 1.5 * spread, r["q3"] + 1.5 * spread)
+    counts = approx.outside_counts(flown, fences)
+    rows = [
+        (r["column"], r["n"], r["q1"], r["q3"], fences[r["column"]][0], fences[r["column"]][1], counts[r["column"]])
+        for r in qs
+    ]
+    return spark.createDataFrame(
+        rows, "column string, n bigint, q1 double, q3 double, lower double, upper double, n_outliers bigint"
     )
-    long = flown.select(*[F.col(c).cast(T.DoubleType()).alias(c) for c in S.PROFILE_COLUMNS]).unpivot(
-        [], list(S.PROFILE_COLUMNS), "column", "value"
-    ).where(F.col("value").isNotNull())
-    counts = approx.approx_fence_outliers(long, fences.select("column", "lower", "upper"))
-    out = join_on_keys(fences, counts, ["column"], how="left")
-    return out.select("column", "n", "q1", "q3", "lower", "upper",
-                      F.coalesce(F.col("n_outliers"), F.lit(0).cast(T.LongType())).alias("n_outliers"))
-

@@ -1,6 +1,5 @@
 """Laws of the delay-model jobs on the small test tables."""
 
-import math
 
 import pytest
 from pyspark.sql import functions as F

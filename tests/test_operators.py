@@ -1,7 +1,5 @@
 """Edge cases of the column functions and operators, on small frames built here."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
