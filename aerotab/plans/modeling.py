@@ -201,17 +201,7 @@ def feature_vector_layout(spark: SparkSession, source: str, out_dir: str | None
     rows = feature_rows(flown)
     encoders = encode.fit_encoders(rows, S.CATEGORICAL_COLUMNS, ONE_HOT_COLUMNS)
     sample = encode.assembler(encode.encoded_inputs(encoders, MODEL_INPUTS)).transform(encoders.transform(rows.limit(0)))
-    layout = []
-    for s in encode.vector_layout(sample):
-        name = s["name"]
-        if name in CODE_COLUMNS:
-            layout.append((s["slot"], name[: -len("_encoded")], None, len(s["values"])))
-        elif s["kind"] == "binary":
-            src = next(c for c in ONE_HOT_COLUMNS if name.startswith(f"{c}Vec_"))
-            layout.append((s["slot"], src, name[len(f"{src}Vec_"):], None))
-        else:
-            layout.append((s["slot"], name, None, None))
-    return spark.createDataFrame(layout, "slot int, source string, category string, n_levels int")
+    return spark.createDataFrame(slot_layout(sample), "slot int, source string, category string, n_levels int")
 
 
 # --- training and evaluation -------------------------------------------------
@@ -314,6 +304,31 @@ def label_integrity_check(spark: SparkSession, source: str, out_dir: str | None
     ).select("n_model_rows", "n_altered", F.lit(n_forbidden).cast(T.LongType()).alias("n_forbidden_features"))
 
 
+def slot_layout(features_df: DataFrame) -> list[tuple[int, str, str | None, int | None]]:
+    """``(slot, source, category, n_levels)`` for each slot of an assembled feature vector."""
+    layout = []
+    for s in encode.vector_layout(features_df):
+        name = s["name"]
+        if name in CODE_COLUMNS:
+            layout.append((s["slot"], name[: -len("_encoded")], None, len(s["values"])))
+        elif s["kind"] == "binary":
+            src = next(c for c in ONE_HOT_COLUMNS if name.startswith(f"{c}Vec_"))
+            layout.append((s["slot"], src, name[len(f"{src}Vec_"):], None))
+        else:
+            layout.append((s["slot"], name, None, None))
+    return layout
+
+
+def delay_model_feature_importance(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """The delay forest's importance of each feature slot (impurity decrease, summing to 1)."""
+    out_dir = out_dir or scratch_path(spark, "delay_model_feature_importance")
+    mi = model_input_for(spark, source, out_dir)
+    forest = fit_forest(mi, out_dir)
+    weights = forest.featureImportances.toArray().tolist()
+    rows = [(slot, src, cat, weights[slot]) for slot, src, cat, _ in slot_layout(mi.table)]
+    return spark.createDataFrame(rows, "slot int, source string, category string, importance double")
+
+
 @dataclass
 class PipelineRun:
     """Everything the end-to-end delay job produces."""

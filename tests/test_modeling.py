@@ -128,3 +128,27 @@ def test_one_month_trains_without_season_slots(spark, tmp_path):
     assert "Month" not in run.removed_constant and "Year" in run.removed_constant
     mi = spark.read.parquet(f"{tmp_path}/model_input")
     assert {r[0] for r in mi.select(F.size(M.encode.features_as_array(mi))).distinct().collect()} == {18}
+
+
+def test_grid_search_matches_fold_by_fold_fits(spark, model_input):
+    mi, _ = model_input
+    grid = {"num_trees": (4,), "max_depth": (2, 3), "max_bins": (32, 64)}
+    train = mi.train()
+    results, best, point = M.models.tune_forest(train, "fold", grid=grid, parallelism=2)
+    assert [p for p, _ in results] == M.models.grid_points(grid)
+    assert point == min(results, key=lambda r: r[1])[0]
+    for (t, d, b), mean_rmse in results:
+        settings = M.models.ForestSettings(t, d, b)
+        folds = M.models.fold_metrics(train, "fold", 3, settings).collect()
+        assert mean_rmse == pytest.approx(sum(r["rmse"] for r in folds) / 3, rel=1e-9)
+    table = M.models.tuning_table(spark, results, point, 1.0).collect()
+    assert sum(r["chosen"] for r in table) == 1
+    assert all((r["test_rmse"] is None) != r["chosen"] for r in table)
+
+
+def test_feature_importance_sums_to_one(spark):
+    rows = M.delay_model_feature_importance(spark, data_dir(SMALL)).collect()
+    assert [r["slot"] for r in sorted(rows, key=lambda r: r["slot"])] == list(range(21))
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    assert all(r["importance"] >= 0 for r in rows)
+    assert not {r["source"] for r in rows} & set(S.FORBIDDEN_COLUMNS)
