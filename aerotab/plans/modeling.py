@@ -383,7 +383,7 @@ def year_subset_model_eval(
     return run_delay_pipeline(raw, out_dir).metrics
 
 
-def forest_cv_tuning(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 4) -> DataFrame:
+def forest_cv_tuning(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
     """Three-fold grid search of the forest (trees x depth x bins) on train; the chosen point scored on test."""
     out_dir = out_dir or scratch_path(spark, "forest_cv_tuning")
     mi = model_input_for(spark, source, out_dir)
@@ -393,7 +393,7 @@ def forest_cv_tuning(spark: SparkSession, source: str, out_dir: str | None = Non
     return models.tuning_table(spark, results, point, test_rmse)
 
 
-def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 4) -> DataFrame:
+def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
     """The notebook order: codes and profile before the cancellation filter; forest, tuned forest, boosted trees."""
     out_dir = out_dir or scratch_path(spark, "delay_model_notebook_eval")
     raw = history(spark, source)
