@@ -186,3 +186,17 @@ def fence_filter(df: DataFrame, value: Column, lower: float | None, upper: float
     if lower is None or upper is None:
         return df.where(F.lit(False))
     return df.where(value.between(F.lit(lower), F.lit(upper)))
+
+
+def columns_by_role(df: DataFrame) -> dict[str, list[str]]:
+    """The columns of ``df`` grouped by their role in the delay model, in column order."""
+    roles: dict[str, list[str]] = {}
+    for c in df.columns:
+        roles.setdefault(S.column_role(c), []).append(c)
+    return roles
+
+
+def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
+    """Columns of ``df`` whose type is numeric (after reading numbers from text), minus ``exclude``."""
+    exclude = set(exclude)
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and f.name not in exclude]

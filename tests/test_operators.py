@@ -159,3 +159,16 @@ def test_landing_line_rules(spark):
     assert acc[5]["ArrDelay"] == -25.0 and acc[5]["LateAircraftDelay"] is None
     q = {r["line_no"]: r["reason"] for r in landing.quarantined_lines(c).collect()}
     assert q == {7: "field_count", 8: "bad_required", 9: "field_count"}
+
+
+def test_columns_by_role_and_numeric_selection(spark):
+    from aerotab.sources.history import read_numbers
+    df = spark.createDataFrame([], S.HISTORY_SCHEMA)
+    roles = clean.columns_by_role(df)
+    assert roles["forbidden"] == [c for c in S.HISTORY_COLUMNS if c in S.FORBIDDEN_COLUMNS]
+    assert roles["target"] == ["ArrDelay"] and roles["filter"] == ["Cancelled"]
+    assert roles["categorical"] == ["UniqueCarrier", "Origin", "Dest"]
+    assert set(roles["feature"]) == set(S.NUMERIC_FEATURES)
+    read = read_numbers(clean.drop_forbidden(df))
+    numeric = clean.numeric_columns(read, exclude=[S.TARGET_COLUMN])
+    assert "DepTime" in numeric and "TailNum" not in numeric and "ArrDelay" not in numeric
