@@ -3,8 +3,8 @@
 For columns too large for exact ranks or exact distinct sets, these use
 mergeable sketches that Spark combines on the map side: Greenwald-Khanna
 quantile summaries (``percentile_approx``, rank error ``1/accuracy``) and
-HyperLogLog++ (``approx_count_distinct``, relative standard deviation
-``rsd``).  Sketch size does not grow with the rows.
+DataSketches HLL sketches (``hll_sketch_agg``).  Sketch size does not grow
+with the rows.
 """
 
 from __future__ import annotations
@@ -45,13 +45,20 @@ def approx_quantiles(
     return wide.select(F.inline(rows))
 
 
-def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """``(column, estimate, has_null)``: estimated distinct non-null values, exact null flag."""
+def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, lg_k: int = 14) -> DataFrame:
+    """``(column, estimate, has_null)``: estimated distinct non-null values, exact null flag.
+
+    Each column is sketched with a DataSketches HLL sketch of ``2**lg_k``
+    buckets (relative standard error about ``1.04 / 2**(lg_k / 2)``, 0.8 %
+    at the default); small cardinalities are counted exactly.  The sketch is
+    one object per column in the aggregation buffer, merged across tasks.
+    Values are compared as stored, via their lossless text form.
+    """
     columns = list(columns if columns is not None else df.columns)
     aggs = []
     for i, c in enumerate(columns):
         aggs += [
-            F.approx_count_distinct(F.col(c), rsd).alias(f"d{i}"),
+            F.hll_sketch_agg(F.col(c).cast(T.StringType()), lg_k).alias(f"d{i}"),
             F.max(F.col(c).isNull()).alias(f"z{i}"),
         ]
     wide = df.agg(*aggs)
@@ -59,7 +66,7 @@ def approx_distinct(df: DataFrame, columns: Sequence[str] | None = None, rsd: fl
         *[
             F.struct(
                 F.lit(c).alias("column"),
-                F.col(f"d{i}").cast(T.LongType()).alias("estimate"),
+                F.coalesce(F.hll_sketch_estimate(F.col(f"d{i}")), F.lit(0)).cast(T.LongType()).alias("estimate"),
                 F.coalesce(F.col(f"z{i}"), F.lit(False)).alias("has_null"),
             )
             for i, c in enumerate(columns)

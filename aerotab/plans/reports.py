@@ -428,9 +428,9 @@ def approx_quartiles(spark: SparkSession, source: str, accuracy: int = 10_000) -
     return approx.approx_quantiles(flown, S.PROFILE_COLUMNS, QUARTILES_AND_MEDIAN, accuracy)
 
 
-def approx_distinct_counts(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(spark: SparkSession, source: str, lg_k: int = 14) -> DataFrame:
     """Estimated distinct non-null values of every history column, with an exact null flag."""
-    return approx.approx_distinct(history(spark, source), rsd=rsd)
+    return approx.approx_distinct(history(spark, source), lg_k=lg_k)
 
 
 def approx_top_origins(spark: SparkSession, source: str, support: float = 0.02) -> DataFrame:
