@@ -394,7 +394,7 @@ def forest_cv_tuning(spark: SparkSession, source: str, out_dir: str | None = Non
 
 
 def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:
-    """The notebook order: codes and profile before the cancellation filter; forest, tuned forest, boosted trees."""
+    """Codes and profile over all rows before the cancellation filter; then forest, tuned forest and boosted trees."""
     out_dir = out_dir or scratch_path(spark, "delay_model_notebook_eval")
     raw = history(spark, source)
     cleaned = clean.drop_forbidden(raw)
