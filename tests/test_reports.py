@@ -31,11 +31,6 @@ def test_matches_reference_sql(spark, name, folder):
     assert_matches_sql(job(spark, base), sql, base)
 
 
-EXACT_LONG = """
-WITH flown AS (SELECT {sel} FROM ontime WHERE Cancelled = 0)
-"""
-
-
 def _exact_sorted(base, column):
     from aerotab.plans import sqltext as q
     sql = f"WITH {q.FLOWN_CTE} SELECT CAST({column} AS DOUBLE) AS v FROM flown WHERE {column} IS NOT NULL ORDER BY v"
@@ -55,10 +50,11 @@ def test_approx_quartiles_within_rank_bound(spark, folder):
         assert r["q1"] <= r["median"] <= r["q3"]
         for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
             v = r[name]
+            # 1-based positions the value occupies in the sorted column
             lo = bisect.bisect_left(vals, v) + 1
             hi = bisect.bisect_right(vals, v)
             assert lo <= hi, "value not in column"
-            assert lo - 0.01 * n <= p * n + 1 and hi + 0.01 * n >= p * n - 1 or (lo <= p * n + 0.01 * n and hi >= p * n - 0.01 * n)
+            assert lo <= p * n + 0.01 * n and hi >= p * n - 0.01 * n, (name, v, lo, hi, p * n)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
