@@ -8,6 +8,8 @@ numbers read from raw text as :mod:`aerotab.functions.numbers` defines.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -296,14 +298,16 @@ def flight_profile_report(spark: SparkSession, source: str, out_dir: str | None
     """
     out_dir = out_dir or scratch_path(spark, "flight_profile_report")
     flown = history(spark, source).where(F.col(S.FILTER_COLUMN) == 0)
-    report = profile_report(read_numbers(flown, S.PROFILE_COLUMNS))
-    report.write.mode("overwrite").parquet(f"{out_dir}/report")
-    profile.category_frequencies(flown, S.CATEGORICAL_COLUMNS).write.mode("overwrite").parquet(
-        f"{out_dir}/category_frequencies"
-    )
-    profile.null_counts(read_numbers(flown, S.HISTORY_COLUMNS)).write.mode("overwrite").parquet(
-        f"{out_dir}/null_counts"
-    )
+    outputs = {
+        "report": profile_report(read_numbers(flown, S.PROFILE_COLUMNS)),
+        "category_frequencies": profile.category_frequencies(flown, S.CATEGORICAL_COLUMNS),
+        "null_counts": profile.null_counts(read_numbers(flown, S.HISTORY_COLUMNS)),
+    }
+    # The three outputs are independent; their jobs run side by side.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(df.write.mode("overwrite").parquet, f"{out_dir}/{name}") for name, df in outputs.items()]
+        for job in done:
+            job.result()
     return spark.read.parquet(f"{out_dir}/report")
 
 
