@@ -22,6 +22,7 @@ folder) where tables and fitted models are written.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -351,8 +352,13 @@ def run_delay_pipeline(raw: DataFrame, out_dir: str) -> PipelineRun:
     prepared = prepare_flights(raw, out_dir)
     prepared.audit.write.mode("overwrite").parquet(f"{out_dir}/row_audit")
     profiled = [c for c in S.PROFILE_COLUMNS if c in prepared.rows.columns]
-    profile_report(prepared.rows.select(*profiled), profiled).write.mode("overwrite").parquet(f"{out_dir}/profile")
-    mi = build_model_input(prepared.rows, out_dir)
+    profile = profile_report(prepared.rows.select(*profiled), profiled)
+    # The profile and the model input both only read the written feature
+    # rows, so the profile job runs beside the encoding and assembly.
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        profiling_job = pool.submit(profile.write.mode("overwrite").parquet, f"{out_dir}/profile")
+        mi = build_model_input(prepared.rows, out_dir)
+        profiling_job.result()
     n_train, n_test = _split_counts(mi)
     if n_train == 0 or n_test == 0:
         metrics = _empty_metrics(spark)
