@@ -106,7 +106,13 @@ def forest(
     return est.fit(train)
 
 
-def boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSettings(), features: str = "features", label: str = "label"):
+def boosted_trees(
+    train: DataFrame,
+    settings: BoostingSettings = BoostingSettings(),
+    features: str = "features",
+    label: str = "label",
+    concurrent_fits: int = 1,
+):
     """Gradient-boosted regression trees (squared loss) fitted on ``train``."""
     est = GBTRegressor(
         featuresCol=features,
@@ -117,7 +123,7 @@ def boosted_trees(train: DataFrame, settings: BoostingSettings = BoostingSetting
         lossType="squared",
         maxBins=bins_for(train, settings.max_bins, features),
         seed=settings.seed,
-        maxMemoryInMB=tree_buffer_mb(train.sparkSession),
+        maxMemoryInMB=tree_buffer_mb(train.sparkSession, concurrent_fits),
     )
     return est.fit(train)
 

@@ -224,15 +224,21 @@ def _empty_metrics(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], METRIC_COLUMNS)
 
 
-def fit_forest(mi: ModelInput, out_dir: str | None = None, settings: models.ForestSettings = models.ForestSettings()):
-    model = models.forest(mi.train(), settings)
+def fit_forest(
+    mi: ModelInput, out_dir: str | None = None, settings: models.ForestSettings = models.ForestSettings(),
+    concurrent_fits: int = 1,
+):
+    model = models.forest(mi.train(), settings, concurrent_fits=concurrent_fits)
     if out_dir:
         model.write().overwrite().save(f"{out_dir}/random_forest")
     return model
 
 
-def fit_boosted(mi: ModelInput, out_dir: str | None = None, settings: models.BoostingSettings = models.BoostingSettings()):
-    model = models.boosted_trees(mi.train(), settings)
+def fit_boosted(
+    mi: ModelInput, out_dir: str | None = None, settings: models.BoostingSettings = models.BoostingSettings(),
+    concurrent_fits: int = 1,
+):
+    model = models.boosted_trees(mi.train(), settings, concurrent_fits=concurrent_fits)
     if out_dir:
         model.write().overwrite().save(f"{out_dir}/gbt")
     return model
@@ -363,8 +369,13 @@ def run_delay_pipeline(raw: DataFrame, out_dir: str) -> PipelineRun:
     if n_train == 0 or n_test == 0:
         metrics = _empty_metrics(spark)
     else:
-        metrics = _evaluate("random_forest", fit_forest(mi, out_dir), mi, n_train).unionByName(
-            _evaluate("gbt", fit_boosted(mi, out_dir), mi, n_train)
+        # The two ensembles are independent fits over the written model input.
+        with ThreadPoolExecutor(max_workers=2) as pool:
+            forest_job = pool.submit(fit_forest, mi, out_dir, concurrent_fits=2)
+            boosted_job = pool.submit(fit_boosted, mi, out_dir, concurrent_fits=2)
+            forest_model, boosted_model = forest_job.result(), boosted_job.result()
+        metrics = _evaluate("random_forest", forest_model, mi, n_train).unionByName(
+            _evaluate("gbt", boosted_model, mi, n_train)
         )
         metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
         metrics = spark.read.parquet(f"{out_dir}/metrics")
