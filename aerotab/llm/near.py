@@ -32,13 +32,15 @@ THRESHOLD_PERCENT = 80
 BANDS, ROWS = 36, 5
 SKETCH_BITS = 1024
 
-# Bits in which the odd sketches of a pair at the threshold differ at most: 36 of 180
-# samples differ on average, 68 at six deviations; they flip bits 136 times, so about
-# 120 differ in the end, and 40 more allow for chance.
-SKETCH_LIMIT = 160
+# Bits in which the odd sketches of a pair at the threshold differ at most.  36 of its
+# 180 samples differ on average, which leaves 67 bits different, with a deviation of 10;
+# five deviations make a miss as rare as one of the bands.
+SKETCH_LIMIT = 118
 
-# Rounds of comparing with leads before the remaining pairs are listed.
+# Rounds of comparing with leads before the remaining pairs are listed, and leads that
+# a set is compared with in a round.
 LEAD_ROUNDS = 2
+NEAREST_LEADS = 3
 
 # Distinct words whose hashes a task remembers.
 WORDS_KEPT = 500_000
@@ -127,13 +129,17 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
     )
 
 
+def differing(a: str, b: str) -> Column:
+    """Bits in which the odd sketches of two sets differ; the fewer, the more similar the sets."""
+    return reduce(Column.__add__, [
+        F.bit_count(F.get(F.col(f"{a}.odd"), n).bitwiseXOR(F.get(F.col(f"{b}.odd"), n))) for n in range(SKETCH_BITS // 64)
+    ])
+
+
 def may_link(a: str, b: str) -> Column:
-    """Whether sizes and odd sketches leave room for the threshold; never false for a pair that reaches it."""
+    """Whether sizes and odd sketches leave room for the threshold."""
     small, large = (f(F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")) for f in (F.least, F.greatest))
-    differing = [
-        F.bit_count(F.get(F.col(f"{a}.odd"), n).bitwiseXOR(F.get(F.col(f"{b}.odd"), n))) for n in range(SKETCH_BITS // 64)
-    ]
-    return (100 * small >= THRESHOLD_PERCENT * large) & (reduce(Column.__add__, differing) <= SKETCH_LIMIT)
+    return (100 * small >= THRESHOLD_PERCENT * large) & (differing(a, b) <= SKETCH_LIMIT)
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
@@ -242,12 +248,14 @@ def near_duplicates(
 
 
 def _lead_pairs(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
-    """For each set the lead it shares most buckets with, if their sketches may reach the threshold."""
-    met = buckets.where("id <> lead").groupBy("id", "lead").count()
-    best = met.groupBy("id").agg(F.max(F.struct("count", "lead"))["lead"].alias("lead"))
-    joined = best.alias("p").join(sizes.alias("a"), F.col("p.id") == F.col("a.id"))
+    """Each set with the leads of its buckets that are nearest by their sketches and may reach the threshold."""
+    met = buckets.where("id <> lead").select("id", "lead").distinct()
+    joined = met.alias("p").join(sizes.alias("a"), F.col("p.id") == F.col("a.id"))
     joined = joined.join(sizes.alias("b"), F.col("p.lead") == F.col("b.id")).where(may_link("a", "b"))
-    return joined.select(F.col("p.id").alias("a"), F.col("p.lead").alias("b"))
+    near = joined.select(F.col("p.id").alias("a"), F.struct(differing("a", "b").alias("bits"), F.col("p.lead").alias("b")).alias("near"))
+    # A set has one lead per band at most, so the list is short.
+    nearest = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("near")), 1, NEAREST_LEADS).alias("near"))
+    return nearest.select("a", F.explode("near.b").alias("b"))
 
 
 def _open_buckets(buckets: DataFrame, members: DataFrame) -> DataFrame:
