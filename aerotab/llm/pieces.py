@@ -35,6 +35,9 @@ NEVER = np.int64(1) << 40
 WORDS_KEPT = 400_000
 LATTICE_WORDS = 8192
 
+# Pairs of neighbouring pieces whose merging is remembered; a power of two.
+PAIRS_KEPT = 1 << 20
+
 
 class PieceTable:
     """The pieces of a model with their merge ranks and the merges along both of their edges.
@@ -67,8 +70,13 @@ class PieceTable:
         inside = set("".join(text for text in self.texts if len(text) > 1))
         alone = re.escape("".join(c for c in "\n\t\r\v\f" if c not in inside))
         stops = f"[{alone}]" if alone else r"(?!)"
-        # No piece holds a space after another character, nor a line break beside one.
-        self.words = re.compile(f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|{stops}")
+        after_letter = {b for text in self.texts for a, b in zip(text, text[1:], strict=False) if a.isalnum()}
+        closing = re.escape("".join(c for c in ".,;:!?%#$&*|\"" if c not in after_letter))
+        ended = f"{SPACE}*[^\\W_]+(?=[{closing}])|" if closing else ""
+        # No piece holds a space after another character, a closing mark after a letter, or a
+        # line break beside anything, so the words can be encoded one by one.
+        self.words = re.compile(f"{ended}{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|{stops}")
+        self.pairs = np.full(PAIRS_KEPT, -1, dtype=np.int64)
 
     @staticmethod
     def _hash(codes: np.ndarray) -> list[np.uint64]:
@@ -139,6 +147,17 @@ class PieceTable:
                 crossed[pick[(rank < used_t[pick]) & (rank <= used_h[fits]) & (rank < NEVER)]] = True
         return crossed
 
+    def _merge(self, edges: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """As ``_merges_across``, remembering answers: they depend on the two pieces alone."""
+        pair = (before * len(self.ids) + after) * 2
+        slot = (pair // 2 * 0x9E3779B1 >> 12) % PAIRS_KEPT
+        stored = self.pairs[slot]
+        merge = stored == pair + 1
+        new = np.flatnonzero(~merge & (stored != pair))
+        merge[new] = self._merges_across(edges, at[new], before[new], after[new])
+        self.pairs[slot[new]] = pair[new] + merge[new]
+        return merge
+
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Piece ids of each word, by a Viterbi pass over the positions of all words together."""
         order = sorted(range(len(words)), key=lambda n: -len(words[n]))
@@ -159,7 +178,7 @@ class PieceTable:
             before = np.where(row + 1 == end, -1, last[place - 1])
             check = np.flatnonzero(before >= 0)
             good = np.ones(len(place), dtype=bool)
-            good[check] = ~self._merges_across(edges, place[check], before[check], after[check])
+            good[check] = ~self._merge(edges, place[check], before[check], after[check])
             # A longer piece may start behind a place that no path reaches only if that place is an unknown character's.
             last[active[word[good]] + end - 1] = after[good]
         out: list[list[int]] = [[]] * len(words)
