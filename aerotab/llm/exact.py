@@ -56,7 +56,9 @@ def with_bucket(df: DataFrame, directory: list[int]) -> DataFrame:
     if depth == 0:
         return df.withColumn("bucket", F.lit(0))
     # At most 2**MAX_DEPTH rows of two numbers, so always small enough to send to every task.
-    entries = df.sparkSession.createDataFrame(list(enumerate(directory)), "prefix long, bucket int")
+    listed = F.posexplode(F.split(F.lit(",".join(map(str, directory))), ","))
+    entries = df.sparkSession.range(1).select(listed.alias("prefix", "bucket"))
+    entries = entries.select(F.col("prefix").cast("long"), F.col("bucket").cast("int"))
     prefix = F.shiftrightunsigned("key", 64 - depth)
     return df.join(F.broadcast(entries), prefix == F.col("prefix")).drop("prefix")
 
