@@ -64,7 +64,7 @@ class ExampleIndex:
         for n, (_, _, _, counts) in enumerate(told):
             terms, values = self.vector(counts)
             self.weights[terms, n] = values
-        self.most = self.weights.reshape(len(idf), -1, BLOCK).max(axis=2)
+        self.most = self.weights.reshape(len(idf), size // BLOCK, BLOCK).max(axis=2)
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text, scaled to length 1."""
