@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 
 # A decimal number: optional sign, digits, optional fraction.
-DECIMAL_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 MISSING_MARKER = "NA"
 

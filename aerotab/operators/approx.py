@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerotab.operators.joins import stored
+
 
 def approx_quantiles(
     df: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], accuracy: int = 10_000
@@ -82,9 +83,10 @@ def heavy_hitters(df: DataFrame, key: str, support: float) -> DataFrame:
     partial merge), so the shuffle carries at most one row per distinct key
     and task, and a key holding a third of the rows costs no more than any
     other.  The estimate is the exact count, which meets any error bound.
-    The per-key counts are persisted; the grand total is summed from them.
+    The per-key counts are written once; the grand total is summed from them.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate")).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("estimate"))
+    counts = stored(counts)
     total = counts.agg(F.sum("estimate")).first()[0] or 0
     return counts.where(F.col("estimate") >= F.lit(support * total)).select(
         key, F.col("estimate").cast(T.LongType()), F.lit(total).cast(T.LongType()).alias("n_total")

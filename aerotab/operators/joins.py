@@ -1,35 +1,30 @@
 """Joining a large table with a small, aggregated one.
 
 Broadcasting the small side avoids shuffling the large side at all, but is
-only safe when the small side is known to be small.  The helpers here check
-the row count of the small side at run time and fall back to a shuffled
-join above the limit, so a table that grows with the data never gets
-broadcast by accident.
+only safe when the small side is known to be small.  The small side is
+written to the session's checkpoint folder and read back, so Spark knows its
+real size and broadcasts it only below the session's limit.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a narrow (keys plus a few numbers) table that can be broadcast:
-# a few tens of megabytes at most.
-BROADCAST_ROW_LIMIT = 1_000_000
+from aerotab.session import scratch_path
 
 
-def sized_side(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``small`` marked for broadcast when it has at most ``max_rows`` rows.
+def stored(small: DataFrame) -> DataFrame:
+    """``small`` as a table of its own, computed now and read back from its files.
 
-    The small side is persisted (memory, spilling to disk) and counted, so its
-    size is measured, not estimated; the join then reads the persisted rows.
-    Lost blocks are recomputed from lineage.
+    Nothing stays in memory, later calls compute afresh, and a lost executor
+    takes nothing with it.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.count()
-    return F.broadcast(small) if n <= max_rows else small
+    path = scratch_path(small.sparkSession, "join_side")
+    small.write.parquet(path)
+    return small.sparkSession.read.schema(small.schema).parquet(path)
 
 
 def join_on_keys(
@@ -37,14 +32,13 @@ def join_on_keys(
     small: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Join ``big`` with ``small`` on equal ``keys``, nulls matching nulls.
 
-    ``small`` is broadcast when its measured size allows, otherwise both sides
-    are shuffled on the keys.
+    ``small`` is broadcast when its files are below the session's limit,
+    otherwise both sides are shuffled on the keys.
     """
-    right = sized_side(small, max_rows).alias("_r")
+    right = stored(small).alias("_r")
     left = big.alias("_l")
     cond = [F.col(f"_l.{k}").eqNullSafe(F.col(f"_r.{k}")) for k in keys]
     joined = left.join(right, cond, how)

@@ -31,37 +31,9 @@ DEFAULT_BINS = 250
 FOREST_GRID = {"num_trees": (10, 15, 20), "max_depth": (5, 8, 12), "max_bins": (250, 300, 350)}
 
 
-# Largest split-statistics buffer per task (MLlib's own default) and the
-# share of a JVM heap all running buffers together may take.
-TREE_BUFFER_CAP_MB = 256
-TREE_BUFFER_HEAP_SHARE = 0.25
-
-
-def _memory_mb(text: str) -> float:
-    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return float(text[:-1]) * units[text[-1]]
-    return float(text) / (1024 * 1024)
-
-
-def tree_buffer_mb(spark, concurrent_fits: int = 1) -> int:
-    """Split-statistics buffer per tree-training task that the heap can hold.
-
-    Each running task keeps one buffer; in local mode the same JVM also
-    merges the buffers of every concurrent fit.  The buffers together get a
-    quarter of the heap, capped at MLlib's default per buffer.  A smaller
-    buffer only means more passes per tree level.
-    """
-    sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        heap_mb = sc._jvm.java.lang.Runtime.getRuntime().maxMemory() / (1024 * 1024)
-        holders = sc.defaultParallelism + concurrent_fits
-    else:
-        conf = sc.getConf()
-        heap_mb = _memory_mb(conf.get("spark.executor.memory", "1g"))
-        holders = int(conf.get("spark.executor.cores", "1"))
-    return int(max(8, min(TREE_BUFFER_CAP_MB, heap_mb * TREE_BUFFER_HEAP_SHARE / max(1, holders))))
+# Split-statistics buffer per task.  It decides which tree nodes are grown together and
+# so which random features they see; a fixed size gives the same trees on any cluster.
+TREE_BUFFER_MB = 64
 
 
 def bins_for(df: DataFrame, requested: int, features: str = "features") -> int:
@@ -91,7 +63,6 @@ def forest(
     settings: ForestSettings = ForestSettings(),
     features: str = "features",
     label: str = "label",
-    concurrent_fits: int = 1,
 ):
     """A random forest (variance impurity, bootstrap, automatic feature subsets) fitted on ``train``."""
     est = RandomForestRegressor(
@@ -101,7 +72,7 @@ def forest(
         maxDepth=settings.max_depth,
         maxBins=bins_for(train, settings.max_bins, features),
         seed=settings.seed,
-        maxMemoryInMB=tree_buffer_mb(train.sparkSession, concurrent_fits),
+        maxMemoryInMB=TREE_BUFFER_MB,
     )
     return est.fit(train)
 
@@ -111,7 +82,6 @@ def boosted_trees(
     settings: BoostingSettings = BoostingSettings(),
     features: str = "features",
     label: str = "label",
-    concurrent_fits: int = 1,
 ):
     """Gradient-boosted regression trees (squared loss) fitted on ``train``."""
     est = GBTRegressor(
@@ -123,7 +93,7 @@ def boosted_trees(
         lossType="squared",
         maxBins=bins_for(train, settings.max_bins, features),
         seed=settings.seed,
-        maxMemoryInMB=tree_buffer_mb(train.sparkSession, concurrent_fits),
+        maxMemoryInMB=TREE_BUFFER_MB,
     )
     return est.fit(train)
 
@@ -220,7 +190,7 @@ def tune_forest(
         held = train.where(F.col(fold_col) == k).persist(StorageLevel.MEMORY_AND_DISK)
 
         def run(u: ForestSettings, fit_rows=fit_rows, held=held) -> float:
-            model = forest(fit_rows, u, label=label, concurrent_fits=parallelism)
+            model = forest(fit_rows, u, label=label)
             return regression_metrics(model.transform(held), label, "prediction").first()["rmse"]
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

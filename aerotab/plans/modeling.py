@@ -26,6 +26,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,13 @@ ONE_HOT_COLUMNS = ("PartOfDay", "Season")
 CODE_COLUMNS = tuple(f"{c}_encoded" for c in S.CATEGORICAL_COLUMNS)
 
 # The 17 model inputs, in feature-vector order.
+# Columns the models read, kept even where a subset of flights has one value in them.
+MODEL_COLUMNS = tuple(dict.fromkeys((*S.PROTECTED_COLUMNS, *S.NUMERIC_FEATURES)))
+
+# Partitions of the training rows at least, and rows of each at most beyond that.
+TREE_PARTITIONS = 8
+TREE_PARTITION_ROWS = 500_000
+
 MODEL_INPUTS = S.NUMERIC_FEATURES + CODE_COLUMNS + ("PartOfDayVec", "IsWeekend", "SeasonVec", "DailyFlightVolume")
 
 FEATURE_TABLE_COLUMNS = (
@@ -143,17 +151,15 @@ def build_model_input(
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """``df`` with at least as many partitions as the cluster runs tasks at once.
+    """Training rows (with a ``features`` vector) dealt out and ordered by a hash of their contents.
 
-    Tree training parallelises over partitions.  A small written table can
-    come back as a single split; it is then redistributed round-robin.  A
-    large table already has many splits and is left as it is, so this never
-    shuffles big data.
+    Bagging draws per partition and row, so equal rows and seeds give the same
+    trees on any cluster only when partitions and order depend on the data alone.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    partitions = max(TREE_PARTITIONS, -(-df.count() // TREE_PARTITION_ROWS))
+    row = F.xxhash64(vector_to_array("features"), *[F.col(c) for c in df.columns if c != "features"])
+    hashed = df.withColumn("_row", row)
+    return hashed.repartition(partitions, "_row").sortWithinPartitions("_row").drop("_row")
 
 
 @dataclass
@@ -175,13 +181,13 @@ def prepare_flights(raw: DataFrame, out_dir: str, keep: Sequence[str] = ()) -> P
     spark = raw.sparkSession
     cleaned = clean.drop_forbidden(raw)
     removed, counts = clean.cleaning_facts(
-        cleaned, S.PROTECTED_COLUMNS + tuple(keep), read_double(cleaned, "ArrDelay"), read_double(cleaned, "Distance")
+        cleaned, MODEL_COLUMNS + tuple(keep), read_double(cleaned, "ArrDelay"), read_double(cleaned, "Distance")
     )
     flown = clean.filter_cancelled(cleaned.drop(*removed))
     path = f"{out_dir}/feature_rows"
     feature_rows(flown, keep).write.mode("overwrite").parquet(path)
     audit = spark.createDataFrame(clean.audit_rows(counts), clean.AUDIT_SCHEMA)
-    return PreparedFlights(spread(spark.read.parquet(path)), removed, audit)
+    return PreparedFlights(spark.read.parquet(path), removed, audit)
 
 
 def model_input_for(spark: SparkSession, source: str, out_dir: str, keep: Sequence[str] = ()) -> ModelInput:
@@ -226,9 +232,8 @@ def _empty_metrics(spark: SparkSession) -> DataFrame:
 
 def fit_forest(
     mi: ModelInput, out_dir: str | None = None, settings: models.ForestSettings = models.ForestSettings(),
-    concurrent_fits: int = 1,
 ):
-    model = models.forest(mi.train(), settings, concurrent_fits=concurrent_fits)
+    model = models.forest(mi.train(), settings)
     if out_dir:
         model.write().overwrite().save(f"{out_dir}/random_forest")
     return model
@@ -236,9 +241,8 @@ def fit_forest(
 
 def fit_boosted(
     mi: ModelInput, out_dir: str | None = None, settings: models.BoostingSettings = models.BoostingSettings(),
-    concurrent_fits: int = 1,
 ):
-    model = models.boosted_trees(mi.train(), settings, concurrent_fits=concurrent_fits)
+    model = models.boosted_trees(mi.train(), settings)
     if out_dir:
         model.write().overwrite().save(f"{out_dir}/gbt")
     return model
@@ -371,8 +375,8 @@ def run_delay_pipeline(raw: DataFrame, out_dir: str) -> PipelineRun:
     else:
         # The two ensembles are independent fits over the written model input.
         with ThreadPoolExecutor(max_workers=2) as pool:
-            forest_job = pool.submit(fit_forest, mi, out_dir, concurrent_fits=2)
-            boosted_job = pool.submit(fit_boosted, mi, out_dir, concurrent_fits=2)
+            forest_job = pool.submit(fit_forest, mi, out_dir)
+            boosted_job = pool.submit(fit_boosted, mi, out_dir)
             forest_model, boosted_model = forest_job.result(), boosted_job.result()
         metrics = _evaluate("random_forest", forest_model, mi, n_train).unionByName(
             _evaluate("gbt", boosted_model, mi, n_train)
@@ -415,14 +419,14 @@ def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | N
     out_dir = out_dir or scratch_path(spark, "delay_model_notebook_eval")
     raw = history(spark, source)
     cleaned = clean.drop_forbidden(raw)
-    cleaned, _ = clean.drop_constant(cleaned, protect=S.PROTECTED_COLUMNS)
+    cleaned, _ = clean.drop_constant(cleaned, protect=MODEL_COLUMNS)
     codes = encode.fit_encoders(cleaned, S.CATEGORICAL_COLUMNS, ())
     profile_report(read_numbers(cleaned, [c for c in S.PROFILE_COLUMNS if c in cleaned.columns])).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/profile")
     rows_path = f"{out_dir}/feature_rows"
     feature_rows(clean.filter_cancelled(cleaned)).write.mode("overwrite").parquet(rows_path)
-    rows = spread(spark.read.parquet(rows_path))
+    rows = spark.read.parquet(rows_path)
     one_hot = encode.fit_encoders(rows, (), ONE_HOT_COLUMNS)
     usable = clean.drop_missing(rows, ["ArrDelay", "Distance"])
     hashed = [c for c in FEATURE_TABLE_COLUMNS if c in usable.columns]

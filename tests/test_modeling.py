@@ -152,3 +152,25 @@ def test_feature_importance_sums_to_one(spark):
     assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
     assert all(r["importance"] >= 0 for r in rows)
     assert not {r["source"] for r in rows} & set(S.FORBIDDEN_COLUMNS)
+
+
+def test_training_rows_do_not_depend_on_the_input_partitions(spark, model_input):
+    table = model_input[0].table.select("label", "features")
+    rows = [M.spread(table.repartition(n)).select("label", F.spark_partition_id()).collect() for n in (2, 7)]
+    assert rows[0] == rows[1]
+
+
+def test_unknown_season_still_gets_a_prediction(spark, tmp_path):
+    winterless = spark.read.parquet(f"{data_dir(SMALL)}/ontime.parquet").where("Month between 4 and 11")
+    winterless.write.parquet(str(tmp_path / "ontime.parquet"))
+    model = scoring.train_scoring_model(spark, str(tmp_path), str(tmp_path / "model"), str(tmp_path / "work"))
+    requests = spark.read.parquet(f"{data_dir(SMALL)}/departures.parquet")
+    scores = scoring.score_departures(model, scoring.departure_features(requests))
+    assert scores.count() == requests.count()
+
+
+def test_subset_with_a_constant_feature_trains(spark, tmp_path):
+    flights = spark.read.parquet(f"{data_dir(SMALL)}/ontime.parquet")
+    flights.withColumn("CRSElapsedTime", F.lit("90")).withColumn("FlightNum", F.lit(7)).write.parquet(str(tmp_path / "ontime.parquet"))
+    found = M.model_input_for(spark, str(tmp_path), str(tmp_path / "work"))
+    assert found.table.count() > 0

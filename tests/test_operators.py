@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerotab.functions import calendar as cal
-from aerotab.functions.numbers import text_to_double, text_to_int
-from aerotab.operators import clean, encode, profile
-from aerotab.operators.distribution import QUARTILES, describe_value
+from aerotab.functions.numbers import number_text, text_to_double, text_to_int
+from aerotab.operators import approx, clean, encode, profile
+from aerotab.operators.distribution import QUARTILES, describe_columns, describe_value
 from aerotab.operators.metrics import regression_metrics
 from aerotab.sources import landing
 from aerotab import schema as S
@@ -172,3 +172,22 @@ def test_columns_by_role_and_numeric_selection(spark):
     read = read_numbers(clean.drop_forbidden(df))
     numeric = clean.numeric_columns(read, exclude=[S.TARGET_COLUMN])
     assert "DepTime" in numeric and "TailNum" not in numeric and "ArrDelay" not in numeric
+
+
+def test_equal_fractions_have_no_moments(spark):
+    df = spark.createDataFrame([(0.1,)] * 3, "x double")
+    row = describe_columns(df, ["x"]).first()
+    assert row["skewness"] is None and row["kurtosis"] is None
+
+
+def test_number_text_ends_where_the_number_does(spark):
+    df = spark.createDataFrame([("12",), ("12\u2028",), ("1.5\n\u0085",)], "x string")
+    assert [r[0] for r in df.select(number_text(F.col("x"))).collect()] == ["12", None, None]
+
+
+def test_heavy_hitters_follow_a_replaced_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    for n in (100, 300):
+        spark.range(n).selectExpr("'a' AS k").write.mode("overwrite").parquet(path)
+        assert approx.heavy_hitters(spark.read.parquet(path), "k", 0.1).first()["n_total"] == n
+    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -38,10 +38,10 @@ def test_filter_and_pruning_reach_the_scan(spark):
     assert "ReadSchema: struct<ArrDelay:string,Origin:string,Dest:string,Cancelled:int>" in plan
 
 
-def test_feature_volume_join_is_broadcast_after_measuring(spark):
+def test_feature_volume_join_is_broadcast_from_stored_counts(spark):
     from aerotab.operators import clean
     from aerotab.sources.history import history
     rows = modeling.feature_rows(clean.filter_cancelled(history(spark, data_dir("sf0.001"))))
     plan = _plan(rows)
-    assert "BroadcastHashJoin" in plan and "InMemoryTableScan" in plan
+    assert "BroadcastHashJoin" in plan and "InMemoryTableScan" not in plan
     assert "Window" not in plan
