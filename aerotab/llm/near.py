@@ -30,12 +30,14 @@ THRESHOLD_PERCENT = 80
 
 # A pair at the threshold shares no bucket with probability (1 - 0.8**5)**36, below one in a million.
 BANDS, ROWS = 36, 5
-SKETCH_BITS = 1024
 
-# Bits in which the odd sketches of a pair at the threshold differ at most.  36 of its
-# 180 samples differ on average, which leaves 67 bits different, with a deviation of 10;
+# Samples folded into an odd sketch (the bands use the first of them), and its bits.
+SAMPLES, SKETCH_BITS = 720, 2048
+
+# Bits in which the odd sketches of a pair at the threshold differ at most.  144 of its
+# 720 samples differ on average, which leaves 251 bits different, with a deviation of 17;
 # five deviations make a miss as rare as one of the bands.
-SKETCH_LIMIT = 118
+SKETCH_LIMIT = 335
 
 # Rounds of comparing with leads before the remaining pairs are listed, and leads that
 # a set is compared with in a round.
@@ -97,9 +99,9 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         random = np.random.default_rng(1)
-        factors = random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
-        masks = random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32)
-        places = np.arange(BANDS * ROWS, dtype=np.uint64) << np.uint64(32)
+        factors = random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32) | np.uint32(1)
+        masks = random.integers(0, 1 << 32, SAMPLES, dtype=np.uint32)
+        places = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
         powers = np.array(MIX[:ROWS], dtype=np.uint64)
         for batch in slices(batches):
             sizes, keys, bands, odd = [], [], [], []
@@ -113,7 +115,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
                     continue
                 keys.append(xxhash.xxh3_128_digest(items.tobytes()))
                 samples = _scrambled(minima(items, factors, masks).astype(np.uint64) + places)
-                bands.append(_scrambled((samples.reshape(BANDS, ROWS) * powers).sum(axis=1)).view(np.int64))
+                bands.append(_scrambled((samples[:BANDS * ROWS].reshape(BANDS, ROWS) * powers).sum(axis=1)).view(np.int64))
                 bits = np.bincount((samples % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
                 odd.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             longs = pa.list_(pa.int64())
@@ -233,7 +235,7 @@ def near_duplicates(
             buckets = written(_open_buckets(buckets, members), "near-buckets")
         pairs = _lead_pairs(buckets, sizes)
         members = merged(members, written(confirmed(pairs, texts, shingle_words), "near-confirmed"))
-    rest = _remaining_pairs(_open_buckets(buckets, members), sizes)
+    rest = _remaining_pairs(_open_buckets(buckets, members), sets)
     members = merged(members, written(confirmed(rest, texts, shingle_words), "near-confirmed"))
 
     of_set = firsts.join(members, F.col("first") == F.col("id"), "left").select(
@@ -278,18 +280,20 @@ def _open_buckets(buckets: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_pairs(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _remaining_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """All pairs of different components that share a bucket and may reach the threshold.
 
     One of the two is always outside the bucket's largest component, so those
-    few are compared with the bucket's members.
+    few are compared with the bucket's members.  A pair is listed in the first
+    bucket that its sets have in common, and only there.
     """
-    known = written(buckets.join(sizes, "id"), "near-open")
+    known = written(buckets.join(sets, "id"), "near-open")
     a, b = known.where("component <> main").alias("a"), known.alias("b")
     apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
     once = (F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
-    pairs = a.join(b, apart & once & may_link("a", "b"))
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct()
+    first = F.get(F.array_intersect("a.bands", "b.bands"), 0) == F.col("a.band")
+    pairs = a.join(b, apart & once & may_link("a", "b") & first)
+    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
