@@ -32,9 +32,12 @@ SPACE = "▁"
 NEVER = np.int64(1) << 40
 
 # Distinct words whose pieces a task remembers, and words put into one lattice.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 200_000
 LATTICE_WORDS = 8192
 
+# Rows encoded or decoded at once; their words are all in memory.
+ROWS_AT_ONCE = 128
+
 # Pairs of neighbouring pieces whose merging is remembered; a power of two.
 PAIRS_KEPT = 1 << 20
 
@@ -63,10 +66,15 @@ class PieceTable:
         self.lengths = np.array([len(text) for text in self.texts])
         self.ranks = np.array([ranks[text] for text in self.texts], dtype=np.int64)
         self.heads, self.tails = self._padded(heads), self._padded(tails)
-        codes = [np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32) for text in self.texts]
-        hashes = np.array([self._hash(code)[-1] for code in codes], dtype=np.uint64)
-        self.order = np.argsort(hashes)
-        self.hashes = hashes[self.order]
+        # Hashes of all beginnings of pieces, each with the piece that it is, or -1.
+        beginnings: dict[int, int] = {}
+        for n, text in enumerate(self.texts):
+            *shorter, whole = self._hash(np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32))
+            for value in shorter:
+                beginnings.setdefault(value, -1)
+            beginnings[whole] = n
+        self.hashes = np.array(sorted(beginnings), dtype=np.uint64)
+        self.pieces = np.array([beginnings[value] for value in self.hashes.tolist()], dtype=np.int64)
         inside = set("".join(text for text in self.texts if len(text) > 1))
         alone = re.escape("".join(c for c in "\n\t\r\v\f" if c not in inside))
         stops = f"[{alone}]" if alone else r"(?!)"
@@ -79,12 +87,12 @@ class PieceTable:
         self.pairs = np.full(PAIRS_KEPT, -1, dtype=np.int64)
 
     @staticmethod
-    def _hash(codes: np.ndarray) -> list[np.uint64]:
-        value, out = np.uint64(7), []
-        with np.errstate(over="ignore"):
-            for code in codes:
-                value = value * np.uint64(0x9E3779B97F4A7C15) + np.uint64(code) + np.uint64(1)
-                out.append(value)
+    def _hash(codes: np.ndarray) -> list[int]:
+        """Hash of each beginning of a text."""
+        value, out = 7, []
+        for code in codes.tolist():
+            value = (value * 0x9E3779B97F4A7C15 + code + 1) % (1 << 64)
+            out.append(value)
         return out
 
     @staticmethod
@@ -115,16 +123,17 @@ class PieceTable:
         ``left`` is the number of characters to the end of the position's word.
         """
         found = np.full((self.longest, len(codes)), -1, dtype=np.int64)
-        value = np.full(len(codes), 7, dtype=np.uint64)
+        inside, value = np.arange(len(codes)), np.full(len(codes), 7, dtype=np.uint64)
         for n in range(self.longest):
-            inside = np.flatnonzero(left > n)
+            value = value * np.uint64(0x9E3779B97F4A7C15) + codes[inside + n] + np.uint64(1)
+            at = np.minimum(np.searchsorted(self.hashes, value), len(self.hashes) - 1)
+            match = self.hashes[at] == value
+            found[n, inside[match]] = self.pieces[at[match]]
+            # Only substrings that begin a piece can grow into a longer one.
+            match &= left[inside] > n + 1
+            inside, value = inside[match], value[match]
             if not len(inside):
                 break
-            value[inside] = value[inside] * np.uint64(0x9E3779B97F4A7C15) + codes[inside + n] + np.uint64(1)
-            at = np.minimum(np.searchsorted(self.hashes, value[inside]), len(self.hashes) - 1)
-            pieces = self.order[at]
-            match = (self.hashes[at] == value[inside]) & (self.lengths[pieces] == n + 1)
-            found[n, inside[match]] = pieces[match]
         return found
 
     def _merges_across(self, edges: np.ndarray, at: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -158,8 +167,8 @@ class PieceTable:
         self.pairs[slot[new]] = pair[new] + merge[new]
         return merge
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Piece ids of each word, by a Viterbi pass over the positions of all words together."""
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Piece ids of each word as packed 32-bit numbers, by a Viterbi pass over the positions of all words together."""
         order = sorted(range(len(words)), key=lambda n: -len(words[n]))
         text = "".join(words[n] for n in order)
         codes = np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
@@ -181,19 +190,29 @@ class PieceTable:
             good[check] = ~self._merge(edges, place[check], before[check], after[check])
             # A longer piece may start behind a place that no path reaches only if that place is an unknown character's.
             last[active[word[good]] + end - 1] = after[good]
-        out: list[list[int]] = [[]] * len(words)
-        pieces, ids, widths = last.tolist(), self.ids.tolist(), self.lengths.tolist()
-        for n, start, size in zip(order, starts.tolist(), sizes.tolist(), strict=True):
-            found, at = [], start + size
-            while at > start:
-                piece = pieces[at - 1]
-                if piece < 0:
-                    found += [self.byte_ids[b] for b in reversed(text[at - 1].encode())]
-                    at -= 1
-                else:
-                    found.append(ids[piece])
-                    at -= widths[piece]
-            out[n] = found[::-1]
+        # Follow the best paths back from the ends of all words.
+        ends = np.zeros(len(codes), dtype=bool)
+        at, start = starts + sizes, starts
+        while len(at):
+            ends[at - 1] = True
+            piece = last[at - 1]
+            at = at - np.where(piece < 0, 1, self.lengths[piece])
+            more = at > start
+            at, start = at[more], start[more]
+        places = np.flatnonzero(ends)
+        piece = last[places]
+        ids = self.ids[piece].astype(np.int32)
+        unknown = np.flatnonzero(piece < 0)
+        if len(unknown):  # the bytes of characters without a piece
+            spelled = [[self.byte_ids[b] for b in text[n].encode()] for n in places[unknown].tolist()]
+            counts = np.ones(len(places), dtype=np.int64)
+            counts[unknown] = [len(s) for s in spelled]
+            ids, places = np.repeat(ids, counts), np.repeat(places, counts)
+            ids[np.repeat(piece < 0, counts)] = list(chain.from_iterable(spelled))
+        packed, bounds = ids.tobytes(), (4 * np.searchsorted(places, np.append(starts, len(codes)))).tolist()
+        out = [b""] * len(words)
+        for n, first, stop in zip(order, bounds, bounds[1:], strict=False):
+            out[n] = packed[first:stop]
         return out
 
 
@@ -217,17 +236,17 @@ def encode(docs: DataFrame, pieces: PieceTable, text_col: str = "text") -> DataF
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, list[int]] = {}
-        for batch in slices(batches):
+        known: dict[str, bytes] = {}
+        for batch in slices(batches, ROWS_AT_ONCE):
             texts = [SPACE + t.replace(" ", SPACE) if t else "" for t in batch[text_col].to_pylist()]
             split = [pieces.words.findall(text) for text in texts]
             if len(known) > WORDS_KEPT:
                 known.clear()
-            new = list({word for words in split for word in words if word not in known})
+            new = list(set(chain.from_iterable(split)).difference(known))
             for start in range(0, len(new), LATTICE_WORDS):
                 part = new[start:start + LATTICE_WORDS]
                 known.update(zip(part, pieces.encode_words(part), strict=True))
-            ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32) for words in split]
+            ids = [np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.int32) for words in split]
             columns = [c for c in batch.schema.names if c != "token_ids"]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(ids, pa.list_(pa.int32()))], [*columns, "token_ids"])
 
@@ -244,11 +263,17 @@ def decode(tokens: DataFrame, pieces: PieceTable, ids_col: str = "token_ids") ->
     """
     spelled = {id_: text.replace(SPACE, " ").encode() for text, id_ in zip(pieces.texts, pieces.ids.tolist(), strict=True)}
     spelled |= {id_: bytes([n]) for n, id_ in enumerate(pieces.byte_ids)}
+    by_id = np.full(max(spelled) + 2, b"", dtype=object)  # the last entry stands for ids out of range
+    by_id[list(spelled)] = list(spelled.values())
+
+    def text_of(ids: np.ndarray) -> str:
+        known = np.where((ids >= 0) & (ids < len(by_id)), ids, len(by_id) - 1)
+        return b"".join(by_id[known].tolist()).decode(errors="replace").removeprefix(" ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            texts = [b"".join([spelled.get(n, b"") for n in ids or []]).decode(errors="replace").removeprefix(" ")
-                     for ids in batch[ids_col].to_pylist()]
+        for batch in slices(batches, ROWS_AT_ONCE):
+            lists = batch[ids_col]
+            texts = [text_of(ids.values.fill_null(-1).to_numpy()) if ids.is_valid else "" for ids in lists]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     tokens = tokens.drop("decoded")
