@@ -39,6 +39,7 @@ from aerotab.operators.metrics import regression_metrics
 from aerotab.operators.volume import with_group_count
 from aerotab.plans.profiling import profile_report
 from aerotab.session import scratch_path
+from aerotab.sources.csv import load_catalog_table, load_csv_subset
 from aerotab.sources.history import history, load_subset, read_numbers, table_path, write_partitioned
 
 SPLIT_SEED = 42
@@ -389,6 +390,9 @@ def run_delay_pipeline(raw: DataFrame, out_dir: str) -> PipelineRun:
     )
 
 
+SUBSET_READERS = {"csv": load_csv_subset, "parquet": load_subset, "table": load_catalog_table}
+
+
 def delay_model_train_eval(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """The end-to-end delay job over the whole history: one metrics row per model."""
     out_dir = out_dir or scratch_path(spark, "delay_model_train_eval")
@@ -399,9 +403,21 @@ def year_subset_model_eval(
     spark: SparkSession, source: str, years: Iterable[int] = (2005,), out_dir: str | None = None
 ) -> DataFrame:
     """The end-to-end delay job restricted to the chosen years, computed on the subset alone."""
-    out_dir = out_dir or scratch_path(spark, "year_subset_model_eval")
-    raw = load_subset(spark, table_path(source, "ontime"), years=years)
-    return run_delay_pipeline(raw, out_dir).metrics
+    return subset_model_eval(spark, table_path(source, "ontime"), "parquet", years, out_dir)
+
+
+def subset_model_eval(
+    spark: SparkSession, location: str | Sequence[str], kind: str = "csv", years: Iterable[int] | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The end-to-end delay job on flights kept anywhere: one metrics row per model.
+
+    ``kind`` says what ``location`` is: ``csv`` for raw files as downloaded (a
+    path, glob or list of them), ``parquet`` for a stored history, ``table``
+    for the name of a catalog table.  ``years`` restricts the flights.
+    """
+    raw = SUBSET_READERS[kind](spark, location, years=years)
+    return run_delay_pipeline(raw, out_dir or scratch_path(spark, "subset_model_eval")).metrics
 
 
 def forest_cv_tuning(spark: SparkSession, source: str, out_dir: str | None = None, parallelism: int = 8) -> DataFrame:

@@ -332,9 +332,9 @@ def run_delay_scoring(spark: SparkSession, source_folder: str, model_path: str,
     """Score take-off requests as they arrive with a saved scoring pipeline, loaded once.
 
     A request's daily volume counts the requests of its date seen so far:
-    each batch records its per-date counts in its own folder, and a batch
-    adds the counts of all earlier batches.  Scores are written per batch
-    id, so a replayed batch rewrites the same rows.
+    each batch adds its per-date counts to the running ones and writes them as
+    its own version, one row per date.  Scores are written per batch id, so a
+    replayed batch rewrites the same rows.
     """
     model = PipelineModel.load(model_path)
     requests = file_stream(spark, source_folder, departure_schema, max_files_per_trigger)
@@ -344,10 +344,13 @@ def run_delay_scoring(spark: SparkSession, source_folder: str, model_path: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         mine = batch.groupBy(*DATE_KEYS).agg(F.count(F.lit(1)).alias("n"))
-        mine.write.mode("overwrite").parquet(os.path.join(counts_path, f"batch={batch_id}"))
-        seen = spark.read.parquet(counts_path).where(F.col("batch") <= batch_id)
-        seen_counts = seen.groupBy(*DATE_KEYS).agg(F.sum("n").cast(T.LongType()).alias("DailyFlightVolume"))
-        feats = departure_features(batch, counts=seen_counts)
+        before = _latest_version(spark, counts_path, below=batch_id)
+        if before is not None:
+            mine = spark.read.parquet(before).unionByName(mine).groupBy(*DATE_KEYS).agg(F.sum("n").alias("n"))
+        version = os.path.join(counts_path, f"v={batch_id}")
+        mine.write.mode("overwrite").parquet(version)
+        seen = spark.read.parquet(version).withColumnRenamed("n", "DailyFlightVolume")
+        feats = departure_features(batch, counts=seen)
         scores_sink(score_departures(model, feats), batch_id)
         batch.unpersist()
 

@@ -46,3 +46,20 @@ def test_subset_union_law(spark):
     a = load_subset(spark, loc, years=[2004]).count()
     b = load_subset(spark, loc, years=[2008]).count()
     assert load_subset(spark, loc, years=[2004, 2008]).count() == a + b
+
+
+def test_model_rows_are_the_same_from_every_kind_of_source(spark, tmp_path):
+    from aerotab.plans.modeling import SUBSET_READERS, feature_rows
+    stored = os.path.join(data_dir("sf0.001"), "ontime.parquet")
+    flights = load_subset(spark, stored, years=[2004, 2005])
+    files = [str(tmp_path / year) for year in ("2004", "2005")]
+    for path in files:
+        csv_source.write_flight_csv(flights.where(F.col("Year") == int(path[-4:])), path)
+    spark.sql(f"CREATE TABLE stored_flights USING parquet LOCATION '{stored}'")
+    places = {"csv": files, "parquet": stored, "table": "stored_flights"}
+    rows = {kind: feature_rows(SUBSET_READERS[kind](spark, place, years=[2004, 2005])).toPandas()
+            for kind, place in places.items()}
+    spark.sql("DROP TABLE stored_flights")
+    assert len(rows["csv"])
+    assert_same_rows(rows["csv"], rows["parquet"])
+    assert_same_rows(rows["table"], rows["parquet"])
