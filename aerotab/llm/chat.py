@@ -13,11 +13,14 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from functools import cache
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from aerotab.llm.text import written
 
@@ -104,6 +107,15 @@ def windows(turns: Iterator[Turn], budget: int, history_turns: int, history_toke
         yield current, repeated
 
 
+@cache
+def load_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer in a file, loaded once in each Python worker, whose tasks share it."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoder = Tokenizer.from_file(path)
+    encoder.encode_special_tokens = True
+    return encoder
+
+
 def format_conversations(
     conversations: DataFrame,
     tokenizer: str | None = None,
@@ -127,13 +139,7 @@ def format_conversations(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from itertools import groupby
-
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Tokenizer.from_file(path)
-        encoder.encode_special_tokens = True
+        encoder = load_tokenizer(path)
 
         def rows() -> Iterator[tuple[int | None, Turn]]:
             for batch in batches:
