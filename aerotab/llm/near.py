@@ -93,8 +93,19 @@ def minima(items: np.ndarray, factors: np.ndarray, masks: np.ndarray) -> np.ndar
     return least
 
 
+def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Every row's id, text and text_key, the digest that tells texts with the same id, or none, apart."""
+    text = whole_text(text_col)
+    return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_key"))
+
+
+def same_row(a: str, b: str) -> Column:
+    """Whether rows of ``a`` and ``b`` have the same id, or none, and the same text."""
+    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.text_key") == F.col(f"{b}.text_key"))
+
+
 def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Per row: id, n_shingles, set_key (digest of the set), bands (bucket keys), odd (parity bitmap)."""
+    """Per row: id, text_key, n_shingles, set_key (digest of the set), bands (bucket keys), odd (parity bitmap)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -120,14 +131,15 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
                 odd.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, longs), pa.array(odd, longs)],
-                ["id", "n_shingles", "set_key", "bands", "odd"],
+                [batch["id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(bands, longs), pa.array(odd, longs)],
+                ["id", "text_key", "n_shingles", "set_key", "bands", "odd"],
             )
 
-    rows = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
+    rows = keyed(docs, id_col, text_col)
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
-        sketch, f"id {id_type}, n_shingles long, set_key binary, bands array<bigint>, odd array<bigint>"
+        sketch, f"id {id_type}, text_key string, n_shingles long, set_key binary, bands array<bigint>, odd array<bigint>"
     )
 
 
@@ -207,16 +219,27 @@ def near_duplicates(
     a Jaccard similarity of at least 0.8.  ``component_id`` is the smallest id
     that a row reaches over links, and ``kept`` marks the row with that id.
 
-    Rows without words (null or empty texts) are linked with nothing.  Rows that
-    share an id count as one document, linked by each of their texts; rows
-    without an id stay, with the component of their text.  An empty table gives an
-    empty result; other columns are ignored.
+    Rows without words (null or empty texts) are linked with nothing.  Sharing an
+    id links nothing either: rows with one id and different texts are different
+    documents, and where they are near duplicates one set of shingles is kept.
+    Rows without an id stay, with the component of their text, which is null when
+    no row in it has an id.  An empty table gives an empty result; other columns
+    are ignored.
     """
+    found = _kept_rows(docs, id_col, text_col, shingle_words)
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
+
+
+def _kept_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """The columns of ``near_duplicates`` with text_key and set_key: one row per row of ``docs``."""
     rows = written(sketches(docs, id_col, text_col, shingle_words), "near-sketches")
-    filled = rows.where("n_shingles > 0 and id is not null")
-    firsts = written(filled.groupBy("set_key").agg(F.min("id").alias("first")), "near-firsts")
-    unique = filled.join(firsts.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"])
-    unique = unique.dropDuplicates(["id"]).select("id", "n_shingles", "bands", "odd")
+    filled = rows.where("n_shingles > 0")
+    # Each distinct set gets a number, and the row with the smallest id stands for it.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first")
+    firsts = filled.groupBy("set_key").agg(first).select("set_key", "first.*", F.monotonically_increasing_id().alias("set"))
+    firsts = written(firsts, "near-firsts")
+    unique = filled.alias("r").join(firsts.alias("f"), same_row("r", "f"))
+    unique = unique.select(F.col("f.set").alias("id"), "n_shingles", "bands", "odd").dropDuplicates(["id"])
     sets = written(unique, "near-sets")
 
     # Buckets with two sets or more, each with a lead that the hash chooses.
@@ -225,8 +248,9 @@ def near_duplicates(
     leads = entries.groupBy("band").agg(F.max(F.struct(order.alias("h"), "id"))["id"].alias("lead"), F.count("*").alias("n"))
     buckets = written(entries.join(leads.where("n > 1"), "band").select("band", "id", "lead"), "near-buckets")
     shared = buckets.select("id").distinct()
-    texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text")).join(shared, "id")
-    texts = written(texts.dropDuplicates(["id"]), "near-texts")
+    wanted = firsts.join(shared.select(F.col("id").alias("set")), "set")
+    texts = keyed(docs, id_col, text_col).alias("r").join(wanted.alias("f"), same_row("r", "f"))
+    texts = written(texts.select(F.col("f.set").alias("id"), "text").dropDuplicates(["id"]), "near-texts")
     sizes = sets.select("id", "n_shingles", "odd")
 
     members = written(shared.select("id", F.col("id").alias("component")), "near-members")
@@ -238,14 +262,18 @@ def near_duplicates(
     rest = _remaining_pairs(_open_buckets(buckets, members), sets)
     members = merged(members, written(confirmed(rest, texts, shingle_words), "near-confirmed"))
 
-    of_set = firsts.join(members, F.col("first") == F.col("id"), "left").select(
-        "set_key", F.coalesce("component", "first").alias("component_id")
-    )
+    # The set with the smallest id leads its component and names it.
+    named = firsts.join(members.withColumnRenamed("id", "set"), "set", "left")
+    named = written(named.withColumn("component", F.coalesce("component", "set")), "near-named")
+    heads = named.groupBy("component").agg(F.min(F.struct("unnamed", "id", "set")).alias("head"))
+    of_set = written(named.join(heads, "component").select(
+        "set_key", F.col("head.id").alias("component_id"), (F.col("set") == F.col("head.set")).alias("leads")
+    ), "near-components")
     found = rows.drop("bands", "odd").join(of_set, "set_key", "left")
-    component = F.coalesce("component_id", "id")
+    alone = F.col("set_key").isNull()
     return found.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
-        (F.col("id").isNull() | (F.col("id") == component)).alias("kept"),
+        "id", "text_key", "set_key", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
+        (F.col("id").isNull() | alone | (F.col("leads") & F.col("id").eqNullSafe(F.col("component_id")))).alias("kept"),
     )
 
 
@@ -297,9 +325,16 @@ def _remaining_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each component of near duplicates, same columns."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).dropDuplicates(["_id"]).select(*docs.columns)
+    """``docs`` with one row of each component of near duplicates, same columns.
+
+    Rows without an id all stay, except that of those with the same shingles one does.
+    """
+    kept = _kept_rows(docs, "doc_id", "text", SHINGLE_WORDS).where("kept")
+    # Rows without words have no set; their texts tell them apart.
+    kept = kept.groupBy("id", F.coalesce("set_key", F.col("text_key").cast("binary"))).agg(F.min("text_key").alias("text_key"))
+    own = docs.withColumns({"_id": F.col("doc_id"), "_key": F.sha2(whole_text("text").cast("binary"), 256)})
+    joined = own.join(kept, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key")))
+    return joined.dropDuplicates(["_id", "_key"]).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
