@@ -30,18 +30,49 @@ STRICT = {
 # Spans that may be personal: numbers in groups, and long strings that hold a digit.
 GENERATORS = {
     "number": r"(?<![A-Za-z0-9])[0-9(][0-9() ./-]{6,30}[0-9](?![A-Za-z0-9])",
-    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{16,80}(?![A-Za-z0-9_-])",
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{16,}+",
 }
 
+# Words that tell of personal data when they stand near before a span.
 KEYWORDS = {
-    "number": r"(?i)(phone|tel|call|mobile|fax|ssn|account|iban|passport)[^A-Za-z0-9]{0,4}$",
-    "secret": r"(?i)(token|secret|passw(or)?d|api.?key|auth|bearer)[^A-Za-z0-9]{0,5}$",
+    "number": r"(?i)(?<![a-z])(phone|tel|call|mobile|fax|ssn|account|iban|passport)(?![a-z])",
+    "secret": r"(?i)(?<![a-z])(token|secret|passw(or)?d|(api|access).?key|auth|bearer)(?![a-z])",
 }
 CONTEXT = 24
-FEATURES = ["length", "digits", "letters", "marks", "upper", "keyword", "quoted"]
+FEATURES = ["length", "digits", "letters", "marks", "upper", "keyword", "quoted", "n_digits", "groups", "first", "last",
+            "word", "distinct", "year", "dotted", "hex"]
+
+# Formats of training spans.  # stands for a digit, ~ for a hexadecimal one, ^ for a capital or
+# digit and * for any letter or digit.  The first group is personal wherever it stands, the
+# second only after a keyword, the third never.
+FORMATS = {
+    "always": [
+        "###-##-####", "(###) ###-####", "###-###-####", "### ### ####", "AKIA" + 16 * "^", "ghp_" + 36 * "*",
+        "github_pat_" + 22 * "*" + "_" + 59 * "*", "sk_live_" + 24 * "*", "AIza" + 35 * "*", "glpat-" + 20 * "*", 32 * "*", 64 * "*",
+    ],
+    "keyword": ["########", "##########", "############", "### ### ###", "#### #### ##", 32 * "~", 40 * "~", 64 * "~",
+                "~~~~~~~~-~~~~-4~~~-a~~~-~~~~~~~~~~~~"],
+    "never": [
+        "20##-0#-1#", "1#/0#/19##", "1#.0#.20##", "#.###.###", "# ### ###", "## ### ###", "19##-19##", "18## / 19##", "978-#-##-######-#",
+        "20##-0#-1# 1#", "release-notes-20##", "release-notes-~~~~~~~~", "chapter_##_section_##", "version-#-##-#-final",
+        "IMG_20######_######", 24 * "#", 90 * "#", 40 * "9", 400 * "9", 30 * "x" + "1", "the-history-of-paper-in-19##", "ISO-####-##-EDITION-#",
+    ],
+}
+# Formats that the trees never learn from; the thresholds are set on them.
+OTHER_FORMATS = {
+    "always": ["###.###.####", "(0##) ###-####", "ASIA" + 16 * "^", "npm_" + 36 * "*", "hf_" + 34 * "*", 48 * "*"],
+    "keyword": ["#########", "###########", "### #### ###", 48 * "~", 56 * "~"],
+    "never": ["0#-1#-20##", "#/1#/20##", "### ### ### ###", "20## - 20##", "annual-report-20##-final", "thread_safe_queue_v#", 200 * "7",
+              "DSC_########_edited"],
+}
+TELLING = {
+    "number": ["phone ", "call ", "account: ", "ssn is ", "my mobile number is ", "passport no. "],
+    "secret": ['token = "', "api_key: ", "password=", "the secret is ", "bearer ", "auth with "],
+}
+PLAIN = ["total ", "in ", "page ", "the ", "file ", "see ", "commit ", "build: ", "id=", 'name = "', "from ", "about "]
 
 # Generated training spans, and the share of true spans a threshold must keep to in the calibration part.
-TRAINING_SPANS = 4000
+TRAINING_SPANS = 8000
 PRECISION = 0.98
 
 
@@ -122,43 +153,69 @@ def with_features(spans: DataFrame) -> DataFrame:
     keyword = F.lit(False)
     for kind, pattern in KEYWORDS.items():
         keyword = keyword | ((F.col("kind") == kind) & F.col("before").rlike(pattern))
-    return spans.withColumns({
-        "length": length.cast("double"), "digits": share("[^0-9]"), "letters": share("[^A-Za-z]"),
-        "marks": share("[A-Za-z0-9]"), "upper": share("[^A-Z]"), "keyword": keyword.cast("double"),
-        "quoted": F.col("before").rlike("[\"'=:]\\s*$").cast("double"),
-    })
+
+    def lengths(pattern: str) -> Column:
+        return F.transform(F.regexp_extract_all("surface", F.lit(pattern), F.lit(0)), F.char_length)
+
+    spans = spans.withColumns({"_groups": lengths("[0-9]+"), "_words": lengths("[a-z]+")})
+    features = {
+        "length": length, "digits": share("[^0-9]"), "letters": share("[^A-Za-z]"),
+        "marks": share("[A-Za-z0-9]"), "upper": share("[^A-Z]"), "keyword": keyword,
+        "quoted": F.col("before").rlike("[\"'=:]\\s*$"),
+        "n_digits": F.aggregate("_groups", F.lit(0), lambda total, n: total + n),
+        "groups": F.size("_groups"), "first": F.get("_groups", F.lit(0)), "last": F.get("_groups", F.size("_groups") - 1),
+        "word": F.coalesce(F.array_max("_words"), F.lit(0)), "distinct": F.size(F.array_distinct(F.split("surface", ""))),
+        "year": F.col("surface").rlike("(?<![0-9])(19|20)[0-9]{2}(?![0-9])"), "dotted": F.col("surface").rlike("[./]"),
+        "hex": F.col("surface").rlike("^[0-9a-f-]++$"),
+    }
+    return spans.withColumns({name: value.cast("double") for name, value in features.items()}).drop("_groups", "_words")
 
 
 def training_spans(spark: SparkSession, rows: int = TRAINING_SPANS) -> DataFrame:
-    """Generated sentences with one span each, personal or not: id, text, personal.
+    """Generated sentences with one span each: id, text, value (the span), personal, other.
 
     No labelled personal data comes with a corpus, so the trees learn from made-up
-    numbers and keys after telling words, and from look-alikes (sums, dates,
-    file names, versions) after others.
+    numbers and keys of many formats, with and without telling words before them,
+    and from look-alikes (sums, dates, file names, versions) in the same places.
+    ``other`` marks the formats that are kept for setting the thresholds.
     """
-    digits = F.lpad(F.abs(F.xxhash64("id")).cast("string"), 19, "7")
-    hexes = F.sha1(F.col("id").cast("string").cast("binary"))
-
-    def pick(*options: str) -> Column:
-        return F.element_at(F.array(*map(F.lit, options)), (F.abs(F.xxhash64("id", F.lit(1))) % len(options) + 1).cast("int"))
-
-    phone = F.concat(F.lit("("), digits.substr(1, 3), F.lit(") "), digits.substr(4, 3), F.lit("-"), digits.substr(7, 4))
-    number = F.concat(pick("phone ", "call ", "account: ", "tel. ", "ssn "), phone)
-    key = F.concat(pick('token = "', "api_key: ", "password=", "secret = ", "bearer "), hexes)
-    amount = F.concat(pick("total ", "in ", "page ", "the ", "about "), digits.substr(1, 4), F.lit(" "), digits.substr(5, 5))
-    name = F.concat(pick("file ", "see ", "commit ", "the ", "build "), F.lit("release-notes-"), hexes.substr(1, 8))
-    kind = F.col("id") % 4
-    text = F.when(kind == 0, number).when(kind == 1, key).when(kind == 2, amount).otherwise(name)
-    return spark.range(rows).select("id", F.concat(F.lit("and the "), text, F.lit(" of it")).alias("text"), (kind < 2).cast("int").alias("personal"))
+    def random(n: int | Column) -> Column:
+        return F.pmod(F.xxhash64("id", F.lit(n) if isinstance(n, int) else n), F.lit(1 << 30)).cast("int")
+
+    def pick(options: list[str], n: int) -> Column:
+        return F.get(F.array(*map(F.lit, options)), random(n) % len(options))
+
+    small = "abcdefghijklmnopqrstuvwxyz"
+    signs = {"#": "0123456789", "~": "0123456789abcdef", "^": "0123456789" + small.upper(), "*": "0123456789" + small + small.upper()}
+
+    def drawn(sign: Column, n: Column) -> Column:
+        value = sign
+        for mark, choice in signs.items():
+            at = random(n + 100) % len(choice) + 1
+            value = F.when(sign == mark, F.substring(F.lit(choice), at, F.lit(1))).otherwise(value)
+        return value
+
+    group, told, other = F.get(F.array(*map(F.lit, FORMATS)), random(1) % 3), random(2) % 2 == 0, random(3) % 4 == 0
+    form = F.lit(None).cast("string")
+    for name in FORMATS:
+        form = F.when(F.col("group") == name, F.when(F.col("other"), pick(OTHER_FORMATS[name], 4)).otherwise(pick(FORMATS[name], 4))).otherwise(form)
+    df = spark.range(rows).withColumns({"group": group, "told": told, "other": other}).withColumn("form", form)
+    number = F.col("form").rlike("^[0-9#() ./-]+$")
+    before = F.when(~F.col("told"), pick(PLAIN, 5)).when(number, pick(TELLING["number"], 5)).otherwise(pick(TELLING["secret"], 5))
+    df = df.withColumn("value", F.concat_ws("", F.transform(F.split("form", ""), drawn)))
+    personal = (F.col("group") == "always") | ((F.col("group") == "keyword") & F.col("told"))
+    return df.select("id", F.concat(F.lit("and "), before, "value", F.lit(" of it")).alias("text"), "value", personal.cast("int").alias("personal"), "other")
 
 
 def train(spark: SparkSession) -> tuple[PipelineModel, dict[str, float]]:
     """Boosted trees on generated spans, and per kind the lowest score at which few others pass."""
-    spans = candidates(training_spans(spark), "text").select("id", "personal", F.explode("proposed").alias("s"))
-    spans = written(with_features(spans.select("id", "personal", "s.*")), "pii-training")
-    trees = GBTClassifier(labelCol="personal", featuresCol="features", maxIter=5, maxDepth=3, seed=7)
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(spans.where("id % 5 > 0"))
-    scored = score(model, spans.where("id % 5 = 0")).groupBy("kind", F.round("score", 2).alias("score"))
+    # Written first, so that the random parts are drawn once.
+    texts = written(training_spans(spark), "pii-texts")
+    spans = candidates(texts, "text").select("personal", "other", "value", F.explode("proposed").alias("s")).where("s.surface = value")
+    spans = written(with_features(spans.select("personal", "other", "s.*")), "pii-training")
+    trees = GBTClassifier(labelCol="personal", featuresCol="features", maxIter=10, maxDepth=5, stepSize=0.3, seed=7)
+    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), trees]).fit(spans.where("not other"))
+    scored = score(model, spans.where("other")).groupBy("kind", F.round("score", 2).alias("score"))
     steps = scored.agg(F.sum("personal").alias("right"), F.count("*").alias("n")).orderBy("kind", F.desc("score")).collect()
     limits = {}
     for kind in GENERATORS:
