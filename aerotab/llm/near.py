@@ -6,10 +6,10 @@ buckets; the parities of all samples form an odd sketch, and the bits in which
 two sketches differ tell how similar the sets are.  Pairs that may reach the
 threshold are confirmed on the full sets.
 
-Members of a bucket are compared with one lead, not with each other.  Only where
-a bucket still holds several components afterwards are its other pairs looked at,
-so a group of many near copies costs a comparison per copy, and no link between
-components is missed.
+Members of a bucket are compared with one lead, not with each other.  Where a
+bucket still holds several components afterwards, an index over the differences of
+its sets from one centre finds the other pairs.  So a group of many near copies costs
+a comparison per copy, and no link between components is missed.
 """
 
 from __future__ import annotations
@@ -20,10 +20,10 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotab.llm.text import as_bytes, slices, table, whole_text, written
+from aerotab.llm.text import as_bytes, numbered, slices, table, whole_text, written
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
@@ -39,9 +39,7 @@ SAMPLES, SKETCH_BITS = 720, 2048
 # five deviations make a miss as rare as one of the bands.
 SKETCH_LIMIT = 335
 
-# Rounds of comparing with leads before the remaining pairs are listed, and leads that
-# a set is compared with in a round.
-LEAD_ROUNDS = 2
+# Leads that a set is compared with at most before differences are indexed.
 NEAREST_LEADS = 3
 
 # Distinct words whose hashes a task remembers.
@@ -93,19 +91,8 @@ def minima(items: np.ndarray, factors: np.ndarray, masks: np.ndarray) -> np.ndar
     return least
 
 
-def keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Every row's id, text and text_key, the digest that tells texts with the same id, or none, apart."""
-    text = whole_text(text_col)
-    return docs.select(F.col(id_col).alias("id"), text.alias("text"), F.sha2(text.cast("binary"), 256).alias("text_key"))
-
-
-def same_row(a: str, b: str) -> Column:
-    """Whether rows of ``a`` and ``b`` have the same id, or none, and the same text."""
-    return F.col(f"{a}.id").eqNullSafe(F.col(f"{b}.id")) & (F.col(f"{a}.text_key") == F.col(f"{b}.text_key"))
-
-
-def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFrame:
-    """Per row: id, text_key, n_shingles, set_key (digest of the set), bands (bucket keys), odd (parity bitmap)."""
+def sketches(rows: DataFrame, size: int) -> DataFrame:
+    """Per row (row, id, text): row, id, n_shingles, set_key (digest of the set), bands (bucket keys), odd (parity bitmap)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
@@ -131,15 +118,14 @@ def sketches(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFram
                 odd.append(np.packbits(bits.astype(np.uint8)).view(np.int64))
             longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["text_key"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                [batch["row"], batch["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
                  pa.array(bands, longs), pa.array(odd, longs)],
-                ["id", "text_key", "n_shingles", "set_key", "bands", "odd"],
+                ["row", "id", "n_shingles", "set_key", "bands", "odd"],
             )
 
-    rows = keyed(docs, id_col, text_col)
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(
-        sketch, f"id {id_type}, text_key string, n_shingles long, set_key binary, bands array<bigint>, odd array<bigint>"
+    return rows.select("row", "id", "text").mapInArrow(
+        sketch, f"row long, id {id_type}, n_shingles long, set_key binary, bands array<bigint>, odd array<bigint>"
     )
 
 
@@ -156,25 +142,36 @@ def may_link(a: str, b: str) -> Column:
     return (100 * small >= THRESHOLD_PERCENT * large) & (differing(a, b) <= SKETCH_LIMIT)
 
 
-def confirmed(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose full shingle sets reach the threshold."""
+def compared(pairs: DataFrame, texts: DataFrame, size: int, items: bool = False) -> DataFrame:
+    """``pairs`` (a, b) with ``linked``, whether their full shingle sets reach the threshold.
+
+    With ``items``, also the differences of a from b (shingles that only one of the
+    two has) and how many of them a link must leave out (see ``_outside_pairs``).
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, other = _WordHashes(), None, None
         for batch in slices(batches, 128):
-            linked = []
+            linked, spare, differences = [], [], []
             for text_a, text_b in zip(as_bytes(batch["text_a"]), as_bytes(batch["text_b"]), strict=True):
                 if text_b != last:
                     last, other = text_b, shingles(text_b, hashes, size)
                 own = shingles(text_a, hashes, size)
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 linked.append(100 * common >= THRESHOLD_PERCENT * (len(own) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+                if items:
+                    apart = np.setxor1d(own, other, assume_unique=True)
+                    differences.append(apart.view(np.int64))
+                    spare.append((9 * len(apart) + len(other) - len(own)) // 18)
+            columns = [batch["a"], batch["b"], pa.array(linked, pa.bool_())]
+            if items:
+                columns += [pa.array(spare, pa.int64()), pa.array(differences, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "spare", "items"][:len(columns)])
 
-    id_type = pairs.schema["a"].dataType.simpleString()
-    with_a = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    with_b = with_a.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {id_type}, b {id_type}")
+    with_a = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
+    with_b = with_a.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
+    more = ", spare long, items array<bigint>" if items else ""
+    return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a long, b long, linked boolean{more}")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -198,13 +195,13 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def merged(members: DataFrame, links: DataFrame) -> DataFrame:
-    """``members`` (id, component) after joining the components that ``links`` (a, b) connect."""
-    own = members.select(F.col("id").alias("a"), F.col("component").alias("ca"))
-    other = members.select(F.col("id").alias("b"), F.col("component").alias("cb"))
+    """``members`` (row, component) after joining the components that ``links`` (a, b) connect."""
+    own = members.select(F.col("row").alias("a"), F.col("component").alias("ca"))
+    other = members.select(F.col("row").alias("b"), F.col("component").alias("cb"))
     between = links.join(own, "a").join(other, "b").select(F.col("ca").alias("a"), F.col("cb").alias("b"))
     labels = components(between.where("a <> b"))
     joined = members.join(labels, F.col("component") == F.col("node"), "left")
-    return written(joined.select("id", F.coalesce("label", "component").alias("component")), "near-members")
+    return written(joined.select("row", F.coalesce("label", "component").alias("component")), "near-members")
 
 
 def near_duplicates(
@@ -217,124 +214,117 @@ def near_duplicates(
 
     Two rows are linked when their sets of ``shingle_words``-word shingles have
     a Jaccard similarity of at least 0.8.  ``component_id`` is the smallest id
-    that a row reaches over links, and ``kept`` marks the row with that id.
+    that a row reaches over links, and ``kept`` marks the rows with that id.
 
     Rows without words (null or empty texts) are linked with nothing.  Sharing an
     id links nothing either: rows with one id and different texts are different
-    documents, and where they are near duplicates one set of shingles is kept.
-    Rows without an id stay, with the component of their text, which is null when
-    no row in it has an id.  An empty table gives an empty result; other columns
-    are ignored.
+    documents.  Rows without an id have the component of their text, which is null
+    when no row in it has an id; then the first of its rows is kept.  An empty
+    table gives an empty result; other columns are ignored.
     """
-    found = _kept_rows(docs, id_col, text_col, shingle_words)
-    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", "kept")
-
-
-def _kept_rows(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
-    """The columns of ``near_duplicates`` with text_key and set_key: one row per row of ``docs``."""
-    rows = written(sketches(docs, id_col, text_col, shingle_words), "near-sketches")
-    filled = rows.where("n_shingles > 0")
-    # Each distinct set gets a number, and the row with the smallest id stands for it.
-    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "text_key")).alias("first")
-    firsts = filled.groupBy("set_key").agg(first).select("set_key", "first.*", F.monotonically_increasing_id().alias("set"))
-    firsts = written(firsts, "near-firsts")
-    unique = filled.alias("r").join(firsts.alias("f"), same_row("r", "f"))
-    unique = unique.select(F.col("f.set").alias("id"), "n_shingles", "bands", "odd").dropDuplicates(["id"])
-    sets = written(unique, "near-sets")
-
-    # Buckets with two sets or more, each with a lead that the hash chooses.
-    entries = sets.select("id", F.explode("bands").alias("band"))
-    order = F.xxhash64("band", "id")
-    leads = entries.groupBy("band").agg(F.max(F.struct(order.alias("h"), "id"))["id"].alias("lead"), F.count("*").alias("n"))
-    buckets = written(entries.join(leads.where("n > 1"), "band").select("band", "id", "lead"), "near-buckets")
-    shared = buckets.select("id").distinct()
-    wanted = firsts.join(shared.select(F.col("id").alias("set")), "set")
-    texts = keyed(docs, id_col, text_col).alias("r").join(wanted.alias("f"), same_row("r", "f"))
-    texts = written(texts.select(F.col("f.set").alias("id"), "text").dropDuplicates(["id"]), "near-texts")
-    sizes = sets.select("id", "n_shingles", "odd")
-
-    members = written(shared.select("id", F.col("id").alias("component")), "near-members")
-    for turn in range(LEAD_ROUNDS):
-        if turn:
-            buckets = written(_open_buckets(buckets, members), "near-buckets")
-        pairs = _lead_pairs(buckets, sizes)
-        members = merged(members, written(confirmed(pairs, texts, shingle_words), "near-confirmed"))
-    rest = _remaining_pairs(_open_buckets(buckets, members), sets)
-    members = merged(members, written(confirmed(rest, texts, shingle_words), "near-confirmed"))
+    found = _grouped(numbered(docs.select(id_col, text_col)), id_col, text_col, shingle_words)
+    kept = F.when(F.col("component_id").isNull(), F.col("first")).otherwise(F.col("id").eqNullSafe(F.col("component_id")))
+    return found.select(F.col("id").alias(id_col), "n_shingles", "component_id", kept.alias("kept"))
+
+
+def _grouped(rows: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
+    """Per numbered row: row, id, n_shingles, component_id, first (whether it stands for its component)."""
+    rows = rows.select("row", F.col(f"doc.`{id_col}`").alias("id"), whole_text(f"doc.`{text_col}`").alias("text"))
+    sketched = written(sketches(rows, shingle_words), "near-sketches")
+    # The row with the smallest id stands for each distinct set.
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row")).alias("first")
+    firsts = written(sketched.where("n_shingles > 0").groupBy("set_key").agg(first).select("set_key", "first.*"), "near-firsts")
+    sets = written(sketched.drop("id", "set_key").join(firsts.select("row"), "row"), "near-sets")
+
+    # Buckets with two sets or more.  Each is led by the set that has most company in all
+    # its buckets, which is the one that most of a group of near copies are similar to.
+    entries = sets.select("row", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    buckets = written(entries.join(shared, "band"), "near-buckets")
+    company = written(buckets.groupBy("row").agg(F.sum("n").alias("company")), "near-company")
+    texts = written(rows.select("row", "text").join(company.select("row"), "row"), "near-texts")
+
+    members = company.select("row", F.col("row").alias("component"))
+    leads = buckets.join(company, "row").groupBy("band").agg(F.max(F.struct("company", "row"))["row"].alias("lead"))
+    pairs = _lead_pairs(buckets.join(leads, "band"), sets)
+    links = written(compared(pairs, texts, shingle_words), "near-compared").where("linked")
+    members = merged(members, links)
+    met = written(compared(_open_pairs(buckets, members, company), texts, shingle_words, items=True), "near-differences")
+    outside = written(compared(_outside_pairs(met, members, sets), texts, shingle_words), "near-compared")
+    members = merged(members, met.select("a", "b", "linked").union(outside).where("linked"))
 
     # The set with the smallest id leads its component and names it.
-    named = firsts.join(members.withColumnRenamed("id", "set"), "set", "left")
-    named = written(named.withColumn("component", F.coalesce("component", "set")), "near-named")
-    heads = named.groupBy("component").agg(F.min(F.struct("unnamed", "id", "set")).alias("head"))
-    of_set = written(named.join(heads, "component").select(
-        "set_key", F.col("head.id").alias("component_id"), (F.col("set") == F.col("head.set")).alias("leads")
-    ), "near-components")
-    found = rows.drop("bands", "odd").join(of_set, "set_key", "left")
+    named = firsts.join(members, "row", "left").withColumn("component", F.coalesce("component", "row"))
+    named = written(named, "near-named")
+    heads = named.groupBy("component").agg(F.min(F.struct("unnamed", "id", "row")).alias("head"))
+    of_set = written(named.join(heads, "component").select("set_key", "head"), "near-components")
     alone = F.col("set_key").isNull()
-    return found.select(
-        "id", "text_key", "set_key", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("component_id")).alias("component_id"),
-        (F.col("id").isNull() | alone | (F.col("leads") & F.col("id").eqNullSafe(F.col("component_id")))).alias("kept"),
+    return sketched.drop("bands", "odd").join(of_set, "set_key", "left").select(
+        "row", "id", "n_shingles", F.when(alone, F.col("id")).otherwise(F.col("head.id")).alias("component_id"),
+        (alone | (F.col("row") == F.col("head.row"))).alias("first"),
     )
 
 
-def _lead_pairs(buckets: DataFrame, sizes: DataFrame) -> DataFrame:
+def _lead_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set with the leads of its buckets that are nearest by their sketches and may reach the threshold."""
-    met = buckets.where("id <> lead").select("id", "lead").distinct()
-    joined = met.alias("p").join(sizes.alias("a"), F.col("p.id") == F.col("a.id"))
-    joined = joined.join(sizes.alias("b"), F.col("p.lead") == F.col("b.id")).where(may_link("a", "b"))
-    near = joined.select(F.col("p.id").alias("a"), F.struct(differing("a", "b").alias("bits"), F.col("p.lead").alias("b")).alias("near"))
+    sizes = sets.select("row", "n_shingles", "odd")
+    met = buckets.where("row <> lead").select("row", "lead").distinct()
+    joined = met.alias("p").join(sizes.alias("a"), F.col("p.row") == F.col("a.row"))
+    joined = joined.join(sizes.alias("b"), F.col("p.lead") == F.col("b.row")).where(may_link("a", "b"))
+    near = joined.select(F.col("p.row").alias("a"), F.struct(differing("a", "b").alias("bits"), F.col("p.lead").alias("b")).alias("near"))
     # A set has one lead per band at most, so the list is short.
     nearest = near.groupBy("a").agg(F.slice(F.sort_array(F.collect_list("near")), 1, NEAREST_LEADS).alias("near"))
     return nearest.select("a", F.explode("near.b").alias("b"))
 
 
-def _open_buckets(buckets: DataFrame, members: DataFrame) -> DataFrame:
-    """Buckets that hold several components, led by a member of the largest: band, id, lead, component, main.
+def _open_pairs(buckets: DataFrame, members: DataFrame, company: DataFrame) -> DataFrame:
+    """The sets (a) of buckets that hold several components, with the centre (b) of the bucket's largest one.
 
-    Members of the largest component have themselves as lead.
+    The centre of a component is its set with most company.  It need not be in the
+    bucket, so buckets with the same largest component have the same centre.
     """
-    now = buckets.select("band", "id").join(members, "id")
-    parts = now.groupBy("band", "component").agg(
-        F.count("*").alias("n"), F.max(F.struct(F.xxhash64("band", "id").alias("h"), "id")).alias("top")
-    )
-    mains = parts.groupBy("band").agg(
-        F.max(F.struct("n", "top", "component")).alias("main"), F.count("*").alias("parts")
-    ).where("parts > 1")
-    joined = now.join(mains, "band")
-    inside = F.col("component") == F.col("main.component")
-    return joined.select(
-        "band", "id", F.when(inside, F.col("id")).otherwise(F.col("main.top.id")).alias("lead"),
-        "component", F.col("main.component").alias("main"),
-    )
-
-
-def _remaining_pairs(buckets: DataFrame, sets: DataFrame) -> DataFrame:
-    """All pairs of different components that share a bucket and may reach the threshold.
-
-    One of the two is always outside the bucket's largest component, so those
-    few are compared with the bucket's members.  A pair is listed in the first
-    bucket that its sets have in common, and only there.
+    now = buckets.select("band", "row").join(members, "row")
+    parts = now.groupBy("band", "component").agg(F.count("*").alias("n"))
+    mains = parts.groupBy("band").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("parts"))
+    centres = members.join(company, "row").groupBy("component").agg(F.max(F.struct("company", "row"))["row"].alias("b"))
+    mains = mains.where("parts > 1").join(centres, F.col("main") == F.col("component")).select("band", "b")
+    return now.join(mains, "band").select(F.col("row").alias("a"), "b").distinct()
+
+
+def _outside_pairs(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different components around one centre that may reach the threshold.
+
+    ``met`` holds the differences D(x) of each set x from the centre c.  Linked sets x
+    and y have at most (|x| + |y|) / 9 shingles that only one of them has, and these are
+    also what D(x) and D(y) differ in, so D(x) and D(y) share at least
+    (|D(x)| + |D(y)| - (|x| + |y|) / 9) / 2.  If x is not linked to c, then |D(x)| is more than
+    (|x| + |c|) / 9, and they share more than (9 |D(y)| + |c| - |y|) / 18, the ``spare`` of y.
+    Any |D(y)| - spare differences of y therefore hold a shared one.  The rarest are taken.
     """
-    known = written(buckets.join(sets, "id"), "near-open")
-    a, b = known.where("component <> main").alias("a"), known.alias("b")
-    apart = (F.col("a.band") == F.col("b.band")) & (F.col("a.component") != F.col("b.component"))
-    once = (F.col("b.component") == F.col("b.main")) | (F.col("a.id") < F.col("b.id"))
-    first = F.get(F.array_intersect("a.bands", "b.bands"), 0) == F.col("a.band")
-    pairs = a.join(b, apart & once & may_link("a", "b") & first)
-    return pairs.select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+    apart = met.withColumnRenamed("b", "centre").join(members.withColumnRenamed("row", "a"), "a")
+    each = apart.select("centre", "a", "component", "linked", (F.size("items") - F.col("spare")).alias("wanted"), F.explode("items").alias("item"))
+    counts = each.groupBy("centre", "item").agg(F.count("*").alias("n"))
+    counted = written(each.join(counts, ["centre", "item"]), "near-items")
+    place = F.row_number().over(Window.partitionBy("centre", "a").orderBy("n", "item"))
+    listed = counted.withColumn("place", place).where("place <= wanted and n > 1").select("centre", "item", F.col("a").alias("b"), F.col("component").alias("other"))
+    centre = members.select(F.col("row").alias("centre"), F.col("component").alias("main"))
+    asking = counted.where("n > 1 and not linked").join(centre, "centre").where("component <> main")
+    pairs = asking.join(listed, ["centre", "item"]).where("component <> other")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sizes = sets.select("row", "n_shingles", "odd")
+    joined = pairs.alias("p").join(sizes.alias("a"), F.col("p.a") == F.col("a.row")).join(sizes.alias("b"), F.col("p.b") == F.col("b.row"))
+    return joined.where(may_link("a", "b")).select("p.a", "p.b")
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each component of near duplicates, same columns.
 
-    Rows without an id all stay, except that of those with the same shingles one does.
+    The row with the smallest id stays; where no row has an id, one of them does.
+    Rows without words all stay.
     """
-    kept = _kept_rows(docs, "doc_id", "text", SHINGLE_WORDS).where("kept")
-    # Rows without words have no set; their texts tell them apart.
-    kept = kept.groupBy("id", F.coalesce("set_key", F.col("text_key").cast("binary"))).agg(F.min("text_key").alias("text_key"))
-    own = docs.withColumns({"_id": F.col("doc_id"), "_key": F.sha2(whole_text("text").cast("binary"), 256)})
-    joined = own.join(kept, F.col("_id").eqNullSafe(F.col("id")) & (F.col("_key") == F.col("text_key")))
-    return joined.dropDuplicates(["_id", "_key"]).select(*docs.columns)
+    rows = numbered(docs)
+    kept = _grouped(rows, "doc_id", "text", SHINGLE_WORDS).where("first").select("row")
+    return rows.join(kept, "row").select("doc.*")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

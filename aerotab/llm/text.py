@@ -45,6 +45,16 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once, as row (a unique number) and doc (all columns).
+
+    Operators that keep or drop single rows join on the number, so rows need no
+    unique ids and columns may have any name; ``select("doc.*")`` gives the rows back.
+    """
+    whole = F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc")
+    return written(df.select(F.monotonically_increasing_id().alias("row"), whole), "rows")
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows``."""
     for batch in batches:
