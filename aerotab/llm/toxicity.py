@@ -1,11 +1,15 @@
 """Toxicity scores from the nearest labelled examples by exact TF-IDF cosine.
 
-The vocabulary holds the words and word beginnings that labels single out: those
-seen in many different contexts of toxic examples and in few others.  Examples lie in an
-inverted index cut into blocks; the largest weight of each word in a block bounds
-the cosine of all examples there, so blocks that cannot reach the nearest found
-so far are skipped without changing the result.  Neighbours vote with weights that
-grow with their cosine.
+Examples are unit vectors over all their words, in an inverted index: one posting
+list per word, cut into blocks with the largest weight in each.  A text's frequent
+words are not looked up at first; their block maxima bound what they can add, and
+only examples that could still be near are compared in full, so the neighbours are
+those that comparing with every example would give.
+
+Words that labels single out (seen in many different contexts of toxic examples and
+in few others) weigh more than others, so one insult in a long text finds the examples
+that hold it too.  Neighbours vote with weights that grow with their cosine, and the
+votes of the examples themselves, each left out in turn, turn votes into probabilities.
 """
 
 from __future__ import annotations
@@ -16,112 +20,186 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotab.llm.licenses import words_of
 from aerotab.llm.text import as_bytes, slices, table, whole_text, written
 
-# Labelled rows that a model learns from at most, chosen by a hash of their ids, and words it keeps.
+# Labelled rows that a model learns from at most, chosen by a hash of their ids.
 MAX_EXAMPLES = 10_000
-MAX_WORDS = 1000
 
 # A word counts as a sign of toxicity when chance explains its contexts with less than this probability.
 CHANCE = 1e-6
+TELLING_WEIGHT = 12.0
 
+# Examples count as neighbours from this cosine on, and at most so many of them vote.
+NEAR = 0.25
 NEIGHBOURS = 15
-PRIOR_WEIGHT = 1.0
+PRIOR_WEIGHT = 0.2
 BLOCK = 64
 THRESHOLD = 0.3
 
-
-# Bytes of the word beginnings that count as words too, so that endings do not hide a stem.
+# Bytes of the word beginnings that can be signs of toxicity too, so that endings do not hide a stem.
 STEM = 5
 
+# Distinct words whose numbers a task remembers.
+WORDS_KEPT = 500_000
+
+
+def stems_of(words: list[bytes]) -> list[bytes]:
+    """The beginning of each longer word, with a star."""
+    return [word[:STEM] + b"*" for word in words if len(word) > STEM]
+
+
+class Vocabulary:
+    """Numbers of the words that labelled examples hold, kept as sorted 64-bit hashes, and the telling stems."""
+
+    def __init__(self, hashes: np.ndarray, stems: frozenset[bytes]):
+        self.hashes, self.stems, self.known = hashes, stems, {}
+
+    def __getstate__(self) -> tuple:
+        return self.hashes, self.stems
 
-def terms_of(text: bytes) -> list[bytes]:
-    """The words of a text, then the beginning of each longer word with a star."""
-    words = words_of(text)
-    return words + [word[:STEM] + b"*" for word in words if len(word) > STEM]
+    def __setstate__(self, state: tuple) -> None:
+        self.__init__(*state)
+
+    def number(self, word: bytes) -> int:
+        """The word's number; -1 for one that no example holds."""
+        found = self.known.get(word)
+        if found is None:
+            if len(self.known) >= WORDS_KEPT:
+                self.known.clear()
+            value = np.int64(xxhash.xxh3_64_intdigest(word) - (1 << 63))
+            place = int(np.searchsorted(self.hashes, value))
+            found = place if place < len(self.hashes) and self.hashes[place] == value else -1
+            self.known[word] = found
+        return found
+
+    def terms(self, text: bytes) -> Counter:
+        """The text's words and telling stems with their counts."""
+        words = words_of(text)
+        return Counter(words + [stem for stem in stems_of(words) if stem in self.stems])
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places of several slices, one after the other."""
+    ends = lengths.cumsum()
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors in blocks, with the largest weight per word and block."""
-
-    def __init__(self, idf: dict[bytes, float], examples: list[tuple[int, int, Counter]]):
-        """``examples`` are id, label and word counts; those without a known word set the base rates."""
-        self.idf = idf
-        self.terms = {word: n for n, word in enumerate(idf)}
-        plain = [label for _, label, counts in examples if not counts]
-        told = sorted((sorted(counts), id_, label, counts) for id_, label, counts in examples if counts)
-        labels = [label for _, _, label, _ in told]
-        self.rate = (sum(plain) + 0.5) / (len(plain) + 5)
-        self.told_rate = (sum(labels) + 0.5) / (len(labels) + 1)
-        self.ids = [id_ for _, id_, _, _ in told]
-        size = math.ceil(len(told) / BLOCK) * BLOCK
-        self.labels = np.array(labels + [0] * (size - len(told)), dtype=np.float32)
-        self.weights = np.zeros((len(idf), size), dtype=np.float32)
-        for n, (_, _, _, counts) in enumerate(told):
-            terms, values = self.vector(counts)
-            self.weights[terms, n] = values
-        self.most = self.weights.reshape(len(idf), size // BLOCK, BLOCK).max(axis=2)
+    """Posting lists with block maxima over the labelled examples."""
+
+    def __init__(self, vocabulary: Vocabulary, worth: np.ndarray, unseen: float, examples: list[tuple]):
+        """``worth`` is each word's weight and ``unseen`` that of others; ``examples`` are id, label, word numbers, counts."""
+        self.vocabulary, self.worth, self.unseen = vocabulary, worth, unseen
+        vectors = [(1 + np.log(counts)) * worth[terms] for _, _, terms, counts in examples]
+        vectors = [v / max(np.linalg.norm(v), 1e-9) for v in vectors]
+        # Examples with the same weightiest word lie together, which keeps block maxima low elsewhere.
+        order = sorted(range(len(examples)), key=lambda n: (examples[n][2][vectors[n].argmax()] if len(vectors[n]) else -1, examples[n][0]))
+        self.ids = [examples[n][0] for n in order]
+        self.labels = np.array([examples[n][1] for n in order], dtype=np.float64)
+        self.rate = (self.labels.sum() + 0.5) / (len(order) + 5)
+        self.lengths = np.array([len(vectors[n]) for n in order], dtype=np.int64)
+        self.starts = self.lengths.cumsum() - self.lengths
+        self.terms = np.concatenate([np.empty(0, np.int32), *(examples[n][2] for n in order)]).astype(np.int32)
+        self.values = np.concatenate([np.empty(0), *(vectors[n] for n in order)]).astype(np.float32)
+        slots = np.repeat(np.arange(len(order), dtype=np.int32), self.lengths)
+        by_term = np.lexsort((slots, self.terms))
+        self.slots, self.postings = slots[by_term], self.values[by_term]
+        self.first = np.searchsorted(self.terms[by_term], np.arange(len(worth) + 1))
+        cells = self.terms[by_term].astype(np.int64) * len(order) + self.slots // BLOCK
+        edges = np.flatnonzero(np.diff(cells, prepend=-1))
+        self.most = np.maximum.reduceat(self.postings, edges) if len(edges) else self.postings
+        self.blocks = self.slots[edges] // BLOCK
+        self.first_block = np.searchsorted(edges, self.first)
+        self.top = np.zeros(len(worth), dtype=np.float32)
+        np.maximum.at(self.top, self.terms, self.values)
+        self.points = [(0.0, 0.0), (1.0, 1.0)]
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers and weights of a text, scaled to length 1."""
-        values = np.array([(1 + math.log(n)) * self.idf[word] for word, n in counts.items()], dtype=np.float32)
-        return np.array([self.terms[word] for word in counts]), values / np.linalg.norm(values)
-
-    def nearest(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and cosines of the nearest examples, nearest first; ties go to the earlier position."""
+        """Word numbers and weights of a text, scaled to length 1 with the words that no example holds."""
+        terms = np.fromiter(map(self.vocabulary.number, counts), dtype=np.int64, count=len(counts))
+        values = 1 + np.log(np.fromiter(counts.values(), dtype=np.float64, count=len(counts)))
+        values *= np.where(terms < 0, self.unseen, self.worth[terms] if len(self.worth) else 0.0)
+        values /= max(np.linalg.norm(values), 1e-9)
+        return terms[terms >= 0], values[terms >= 0]
+
+    def nearest(self, counts: Counter, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the nearest examples, nearest first; ties go to the earlier place."""
         terms, values = self.vector(counts)
-        bounds = values @ self.most[terms]
-        found, cosines = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.float32)
-        order = np.argsort(-bounds, kind="stable")
-        for start in range(0, len(order), 16):
-            blocks = order[start:start + 16]
-            worst = cosines[-1] if len(cosines) == NEIGHBOURS else 0.0
-            blocks = blocks[(bounds[blocks] >= worst - 1e-6) & (bounds[blocks] > 0)]
-            if not len(blocks):
-                break
-            places = (np.sort(blocks)[:, None] * BLOCK + np.arange(BLOCK)).ravel()
-            scores = values @ self.weights[terms][:, places]
-            found, cosines = np.concatenate([found, places]), np.concatenate([cosines, scores])
-            best = np.lexsort((found, -cosines))[:NEIGHBOURS]
-            best = best[cosines[best] > 0]
-            found, cosines = found[best], cosines[best]
-        return found, cosines
-
-    def score(self, words: list[bytes]) -> tuple[float, list[int]]:
+        sizes = self.first[terms + 1] - self.first[terms]
+        reach = self.top[terms] * values
+        # Words that save most postings for what they can add, as long as together they cannot make an example near.
+        order = np.argsort(reach / np.maximum(sizes, 1), kind="stable")
+        later = reach[order].cumsum() < NEAR * 0.6
+        bounded, used = order[later], order[~later]
+        n_blocks = self.first_block[terms[bounded] + 1] - self.first_block[terms[bounded]]
+        at = _spans(self.first_block[terms[bounded]], n_blocks)
+        bounds = np.bincount(self.blocks[at], self.most[at] * np.repeat(values[bounded], n_blocks), len(self.ids) // BLOCK + 1)
+        at = _spans(self.first[terms[used]], sizes[used])
+        partial = np.bincount(self.slots[at], self.postings[at] * np.repeat(values[used], sizes[used]), len(self.ids))
+        if leave_out >= 0:
+            partial[leave_out] = -len(counts)
+        least = NEAR
+        if len(partial) > NEIGHBOURS:
+            least = max(least, np.partition(partial, -NEIGHBOURS)[-NEIGHBOURS])
+        found = np.flatnonzero(partial + np.repeat(bounds, BLOCK)[:len(partial)] >= least - 1e-6)
+        own = np.zeros(len(self.worth))
+        own[terms] = values
+        at = _spans(self.starts[found], self.lengths[found])
+        owners = np.repeat(np.arange(len(found)), self.lengths[found])
+        cosines = np.bincount(owners, self.values[at] * own[self.terms[at]], len(found))
+        near = np.flatnonzero(cosines >= NEAR)
+        best = near[np.lexsort((found[near], -cosines[near]))[:NEIGHBOURS]]
+        return found[best], cosines[best]
+
+    def votes(self, counts: Counter, leave_out: int = -1) -> tuple[float, np.ndarray]:
+        """The share of toxic votes among the nearest examples, and their places."""
+        found, cosines = self.nearest(counts, leave_out)
+        weights = cosines ** 4
+        return (PRIOR_WEIGHT * self.rate + weights @ self.labels[found]) / (PRIOR_WEIGHT + weights.sum()), found
+
+    def calibrate(self, votes: np.ndarray, labels: np.ndarray) -> None:
+        """Fits the rising steps that turn vote shares into probabilities (pooled where they would fall)."""
+        pools: list[list[float]] = []
+        for x, y in sorted(zip(votes.tolist(), labels.tolist(), strict=True)):
+            pools.append([1.0, x, y])
+            while len(pools) > 1 and pools[-2][2] * pools[-1][0] >= pools[-1][2] * pools[-2][0]:
+                last = pools.pop()
+                pools[-1] = [a + b for a, b in zip(pools[-1], last, strict=True)]
+        self.points = [(0.0, 0.0), *((x / n, (y + self.rate) / (n + 1)) for n, x, y in pools), (1.0, 1.0)]
+
+    def score(self, text: bytes) -> tuple[float, list]:
         """Estimated probability that the text is toxic, and the ids of its five nearest examples."""
-        counts = Counter(word for word in words if word in self.terms)
-        if not counts:
-            return self.rate, []
-        found, cosines = self.nearest(counts)
-        votes = cosines.astype(np.float64) ** 2
-        score = (PRIOR_WEIGHT * self.told_rate + votes @ self.labels[found]) / (PRIOR_WEIGHT + votes.sum())
-        return float(score), [self.ids[n] for n in found[:5]]
+        share, found = self.votes(self.vocabulary.terms(text))
+        x, y = zip(*self.points, strict=True)
+        return float(np.interp(share, x, np.maximum.accumulate(y))), [self.ids[n] for n in found[:5]]
+
+
+def held_out(id_col: str) -> F.Column:
+    """Whether a row is kept for testing: the CRC-32 of its id as text is 2 modulo 4."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
 
 
 def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """Texts to learn from: doc_id, text, toxic.
 
-    Leaves out ids whose CRC-32 (of the id as text) is 2 modulo 4, which are
-    kept for testing, and labels that are null.  Of more than ``max_examples``
-    labels, those with the smallest id hashes are taken.
+    Leaves out rows kept for testing and null labels.  Of more than ``max_examples``
+    labels, those with the smallest id hashes are taken.  Where several texts share an
+    id, the first in code-point order stands for it.
     """
     usable = labels.where(F.col("toxic").isNotNull() & ~held_out("doc_id"))
-    usable = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    usable = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     chosen = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     # At most max_examples rows of two numbers.
     texts = docs.select("doc_id", whole_text("text").alias("text"))
-    return texts.join(F.broadcast(chosen), "doc_id").dropDuplicates(["doc_id"])
-
-
-def held_out(id_col: str) -> F.Column:
-    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
+    return texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
 
 
-def telling_words(examples: DataFrame, max_words: int) -> list[bytes]:
+def telling_words(examples: DataFrame) -> list[bytes]:
     """Words that stand in toxic examples far more often than chance allows.
 
     Counts contexts (a word with the word before it) instead of texts, so a
@@ -132,7 +210,8 @@ def telling_words(examples: DataFrame, max_words: int) -> list[bytes]:
         for batch in slices(batches):
             seen = set()
             for text, toxic in zip(as_bytes(batch["text"]), batch["toxic"].to_pylist(), strict=True):
-                terms = terms_of(text)
+                words = words_of(text)
+                terms = words + stems_of(words)
                 seen.update((term, before, toxic) for term, before in zip(terms, [b"", *terms], strict=False))
             if seen:
                 word, before, toxic = zip(*seen, strict=True)
@@ -150,68 +229,95 @@ def telling_words(examples: DataFrame, max_words: int) -> list[bytes]:
     clean = F.when(rate < 1, (1 - rate) * F.log((1 - rate) / (1 - share))).otherwise(0.0)
     surprise = seen * (rate * F.log(rate / share) + clean)
     scored = per_word.where("bad > 1").crossJoin(total).where(rate > 2 * share).withColumn("surprise", surprise)
-    rows = scored.where(F.col("surprise") > -math.log(CHANCE)).orderBy(F.desc("surprise"), "word").limit(max_words)
+    rows = scored.where(F.col("surprise") > -math.log(CHANCE)).orderBy("word")
     return [bytes(row["word"]) for row in rows.select("word").collect()]
 
 
-def document_frequencies(docs: DataFrame, words: list[bytes]) -> tuple[dict[bytes, int], int]:
-    """In how many of all documents each of ``words`` stands, and how many documents there are."""
-    wanted = set(words)
+def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """In how many of all documents each word of the vocabulary stands, and how many documents there are."""
+    size = len(vocabulary.hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: Counter = Counter()
+        total = np.zeros(size + 1, dtype=np.int64)
         for batch in slices(batches):
-            total[b""] += batch.num_rows
+            total[size] += batch.num_rows
             for text in as_bytes(batch["text"]):
-                total.update(wanted.intersection(terms_of(text)))
-        yield pa.RecordBatch.from_pydict({"word": pa.array(total.keys(), pa.binary()), "n": pa.array(total.values(), pa.int64())})
+                terms = np.fromiter(map(vocabulary.number, vocabulary.terms(text)), dtype=np.int64)
+                total[terms[terms >= 0]] += 1
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["term", "n"])
+
+    found = docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(size + 1, dtype=np.int64)
+    total[found["term"].to_numpy()] = found["n"].to_numpy()
+    return total[:size], int(total[size])
 
-    rows = docs.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).collect()
-    found = {bytes(row["word"]): row["n"] for row in rows}
-    return {word: found.get(word, 0) for word in words}, found.get(b"", 0)
 
+def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
+    """An index of at most ``max_examples`` labelled rows.
 
-def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS) -> ExampleIndex:
-    """An index of at most ``max_examples`` labelled rows over at most ``max_words`` words."""
+    The driver receives the examples' word hashes and counts, never their texts.
+    """
     examples = written(labelled_examples(docs, labels, max_examples), "toxicity-examples")
-    words = telling_words(examples, max_words)
-    counts, total = document_frequencies(docs, words)
-    idf = {word: math.log((1 + total) / (1 + counts[word])) + 1 for word in words}
-    known = set(words)
+    telling = telling_words(examples)
+    words = Vocabulary(np.empty(0, np.int64), frozenset(word for word in telling if word.endswith(b"*")))
 
-    def keep_known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [[w for w in terms_of(text) if w in known] for text in as_bytes(batch["text"])]
+            found = [words.terms(text) for text in as_bytes(batch["text"])]
+            hashes = [[xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in counts] for counts in found]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.array(found, pa.list_(pa.binary()))], ["doc_id", "toxic", "words"]
+                [batch["doc_id"], batch["toxic"], pa.array(hashes, pa.list_(pa.int64())),
+                 pa.array([list(counts.values()) for counts in found], pa.list_(pa.int32()))],
+                ["doc_id", "toxic", "terms", "counts"],
             )
 
     id_type = examples.schema["doc_id"].dataType.simpleString()
-    told = examples.mapInArrow(keep_known, f"doc_id {id_type}, toxic int, words array<binary>")
-    rows = told.select("doc_id", "toxic", "words").collect()
-    return ExampleIndex(idf, [(row["doc_id"], row["toxic"], Counter(map(bytes, row["words"]))) for row in rows])
+    rows = examples.mapInArrow(count, f"doc_id {id_type}, toxic int, terms array<bigint>, counts array<int>").toArrow()
+    terms = [term.values.to_numpy() for term in rows["terms"]]
+    vocabulary = Vocabulary(np.unique(np.concatenate([np.empty(0, np.int64), *terms])), words.stems)
+    seen, total = document_frequencies(docs, vocabulary)
+    worth = np.log((1 + total) / (1 + seen)) + 0.01
+    numbers = [vocabulary.number(word) for word in telling]
+    worth[[n for n in numbers if n >= 0]] *= TELLING_WEIGHT
+    counts = [n.values.to_numpy() for n in rows["counts"]]
+    told = zip(rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), (np.searchsorted(vocabulary.hashes, t) for t in terms), counts, strict=True)
+    index = ExampleIndex(vocabulary, worth, math.log(1 + total) + 0.01, list(told))
+
+    # Every example's votes without itself.
+    places = {id_: n for n, id_ in enumerate(index.ids)}
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            ids = batch["doc_id"].to_pylist()
+            shares = [index.votes(vocabulary.terms(text), places[n])[0] for n, text in zip(ids, as_bytes(batch["text"]), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(shares, pa.float64()), batch["toxic"]], ["share", "toxic"])
+
+    shares = examples.repartition(max(1, len(index.ids) // 256)).mapInArrow(vote, "share double, toxic int").toArrow()
+    index.calibrate(shares["share"].to_numpy(), shares["toxic"].to_numpy())
+    return index
 
 
 def score(docs: DataFrame, index: ExampleIndex, threshold: float = THRESHOLD) -> DataFrame:
-    """Adds toxicity (0 to 1), toxic (0 or 1) and evidence (ids of near examples) to doc_id.
+    """Per row: doc_id, score (0 to 1), predicted (0 or 1) and evidence (ids of near examples).
 
-    Reads whole texts.  Null and empty texts and texts without a telling word
-    get the share of toxic examples among such; repeated rows score alike, other
+    Reads whole texts.  Null and empty texts and texts that are near no example get
+    the share of toxic ones among such examples; repeated rows score alike, other
     columns are ignored, and an empty table gives an empty result.
     """
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            scores = [index.score(terms_of(text)) for text in as_bytes(batch["text"])]
+            scores = [index.score(text) for text in as_bytes(batch["text"])]
             values = [value for value, _ in scores]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(values, pa.float64()), pa.array([int(v >= threshold) for v in values], pa.int32()),
-                 pa.array([near for _, near in scores], pa.list_(pa.int64()))],
+                 pa.array([near for _, near in scores], pa.list_(batch["doc_id"].type))],
                 ["doc_id", "score", "predicted", "evidence"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        rate, f"doc_id {id_type}, score double, predicted int, evidence array<bigint>"
+        rate, f"doc_id {id_type}, score double, predicted int, evidence array<{id_type}>"
     )
 
 
@@ -221,8 +327,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            keep = [index.score(terms_of(text))[0] < THRESHOLD for text in as_bytes(batch["text"])]
-            yield batch.filter(pa.array(keep))
+            keep = [index.score(text)[0] < THRESHOLD for text in as_bytes(batch["text"])]
+            yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 
@@ -231,4 +337,4 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score and verdict of every document, with the rows that training left out marked."""
     docs = table(spark, folder, "documents")
     scored = score(docs, train(docs, table(spark, folder, "labels")))
-    return scored.withColumn("held_out", held_out("doc_id"))
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", "predicted", "evidence")
