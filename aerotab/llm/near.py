@@ -145,14 +145,14 @@ def may_link(a: str, b: str) -> Column:
 def compared(pairs: DataFrame, texts: DataFrame, size: int, items: bool = False) -> DataFrame:
     """``pairs`` (a, b) with ``linked``, whether their full shingle sets reach the threshold.
 
-    With ``items``, also the differences of a from b (shingles that only one of the
-    two has) and how many of them a link must leave out (see ``_outside_pairs``).
+    With ``items``, also the number of a's shingles (n) and its differences from b
+    (shingles that only one of the two has).
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, last, other = _WordHashes(), None, None
         for batch in slices(batches, 128):
-            linked, spare, differences = [], [], []
+            linked, sizes, differences = [], [], []
             for text_a, text_b in zip(as_bytes(batch["text_a"]), as_bytes(batch["text_b"]), strict=True):
                 if text_b != last:
                     last, other = text_b, shingles(text_b, hashes, size)
@@ -160,17 +160,16 @@ def compared(pairs: DataFrame, texts: DataFrame, size: int, items: bool = False)
                 common = len(np.intersect1d(own, other, assume_unique=True))
                 linked.append(100 * common >= THRESHOLD_PERCENT * (len(own) + len(other) - common))
                 if items:
-                    apart = np.setxor1d(own, other, assume_unique=True)
-                    differences.append(apart.view(np.int64))
-                    spare.append((9 * len(apart) + len(other) - len(own)) // 18)
+                    sizes.append(len(own))
+                    differences.append(np.setxor1d(own, other, assume_unique=True).view(np.int64))
             columns = [batch["a"], batch["b"], pa.array(linked, pa.bool_())]
             if items:
-                columns += [pa.array(spare, pa.int64()), pa.array(differences, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "spare", "items"][:len(columns)])
+                columns += [pa.array(sizes, pa.int64()), pa.array(differences, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "linked", "n", "items"][:len(columns)])
 
     with_a = pairs.join(texts.select(F.col("row").alias("a"), F.col("text").alias("text_a")), "a")
     with_b = with_a.join(texts.select(F.col("row").alias("b"), F.col("text").alias("text_b")), "b")
-    more = ", spare long, items array<bigint>" if items else ""
+    more = ", n long, items array<bigint>" if items else ""
     return with_b.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a long, b long, linked boolean{more}")
 
 
@@ -250,8 +249,9 @@ def _grouped(rows: DataFrame, id_col: str, text_col: str, shingle_words: int) ->
     links = written(compared(pairs, texts, shingle_words), "near-compared").where("linked")
     members = merged(members, links)
     met = written(compared(_open_pairs(buckets, members, company), texts, shingle_words, items=True), "near-differences")
-    outside = written(compared(_outside_pairs(met, members, sets), texts, shingle_words), "near-compared")
-    members = merged(members, met.select("a", "b", "linked").union(outside).where("linked"))
+    moved = written(_recentred(met, members), "near-recentred")
+    outside = written(compared(_outside_pairs(moved, members, sets), texts, shingle_words), "near-compared")
+    members = merged(members, reduce(DataFrame.union, [found.select("a", "b", "linked") for found in (met, moved, outside)]).where("linked"))
 
     # The set with the smallest id leads its component and names it.
     named = firsts.join(members, "row", "left").withColumn("component", F.coalesce("component", "row"))
@@ -291,6 +291,28 @@ def _open_pairs(buckets: DataFrame, members: DataFrame, company: DataFrame) -> D
     return now.join(mains, "band").select(F.col("row").alias("a"), "b").distinct()
 
 
+def _recentred(met: DataFrame, members: DataFrame) -> DataFrame:
+    """``met`` with each centre replaced by the set of its component that is nearest to what most sets hold.
+
+    A centre with changes of its own makes them differences of all other sets, which would
+    then share them.  What a set x and the new centre differ in is what their differences
+    from the old one differ in, so no text is read again.
+    """
+    own = met.withColumnRenamed("b", "old").join(members.withColumnRenamed("row", "a"), "a")
+    own = own.join(members.select(F.col("row").alias("old"), F.col("component").alias("main")), "old")
+    sets_of = own.groupBy("old").agg(F.count("*").alias("sets"))
+    counts = own.select("old", F.explode("items").alias("item")).groupBy("old", "item").agg(F.count("*").alias("n"))
+    usual = counts.join(sets_of, "old").where("2 * n > sets").groupBy("old").agg(F.collect_list("item").alias("usual"))
+    inner = own.where("component = main").join(usual, "old", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    apart = F.size("items") + F.size("usual") - 2 * F.size(F.array_intersect("items", "usual"))
+    nearest = inner.groupBy("old").agg(F.min_by(F.struct("a", "n", "items"), F.struct(apart.alias("apart"), "a")).alias("new"))
+    turned = F.concat(F.array_except("items", "new.items"), F.array_except("new.items", "items"))
+    moved = own.join(nearest, "old").select("a", F.col("new.a").alias("b"), "n", F.col("new.n").alias("n_b"), turned.alias("items"))
+    # Several centres can move to one.
+    moved = moved.dropDuplicates(["a", "b"])
+    return moved.withColumn("linked", 9 * F.size("items") <= F.col("n") + F.col("n_b"))
+
+
 def _outside_pairs(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of different components around one centre that may reach the threshold.
 
@@ -298,11 +320,12 @@ def _outside_pairs(met: DataFrame, members: DataFrame, sets: DataFrame) -> DataF
     and y have at most (|x| + |y|) / 9 shingles that only one of them has, and these are
     also what D(x) and D(y) differ in, so D(x) and D(y) share at least
     (|D(x)| + |D(y)| - (|x| + |y|) / 9) / 2.  If x is not linked to c, then |D(x)| is more than
-    (|x| + |c|) / 9, and they share more than (9 |D(y)| + |c| - |y|) / 18, the ``spare`` of y.
-    Any |D(y)| - spare differences of y therefore hold a shared one.  The rarest are taken.
+    (|x| + |c|) / 9, and they share more than (9 |D(y)| + |c| - |y|) / 18.  As many differences
+    of y can be left out, and the others still hold a shared one.  The rarest are taken.
     """
     apart = met.withColumnRenamed("b", "centre").join(members.withColumnRenamed("row", "a"), "a")
-    each = apart.select("centre", "a", "component", "linked", (F.size("items") - F.col("spare")).alias("wanted"), F.explode("items").alias("item"))
+    wanted = F.size("items") - F.floor((9 * F.size("items") + F.col("n_b") - F.col("n")) / 18)
+    each = apart.select("centre", "a", "component", "linked", wanted.alias("wanted"), F.explode("items").alias("item"))
     counts = each.groupBy("centre", "item").agg(F.count("*").alias("n"))
     counted = written(each.join(counts, ["centre", "item"]), "near-items")
     place = F.row_number().over(Window.partitionBy("centre", "a").orderBy("n", "item"))
