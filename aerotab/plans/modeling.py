@@ -47,7 +47,6 @@ FOLD_SEED = 7
 ONE_HOT_COLUMNS = ("PartOfDay", "Season")
 CODE_COLUMNS = tuple(f"{c}_encoded" for c in S.CATEGORICAL_COLUMNS)
 
-# The 17 model inputs, in feature-vector order.
 # Columns the models read, kept even where a subset of flights has one value in them.
 MODEL_COLUMNS = tuple(dict.fromkeys((*S.PROTECTED_COLUMNS, *S.NUMERIC_FEATURES)))
 
@@ -55,6 +54,7 @@ MODEL_COLUMNS = tuple(dict.fromkeys((*S.PROTECTED_COLUMNS, *S.NUMERIC_FEATURES))
 TREE_PARTITIONS = 8
 TREE_PARTITION_ROWS = 500_000
 
+# The 17 model inputs, in feature-vector order.
 MODEL_INPUTS = S.NUMERIC_FEATURES + CODE_COLUMNS + ("PartOfDayVec", "IsWeekend", "SeasonVec", "DailyFlightVolume")
 
 FEATURE_TABLE_COLUMNS = (
@@ -116,7 +116,7 @@ class ModelInput:
     path: str
 
     def train(self) -> DataFrame:
-        return self.table.where(F.col("split") == "train")
+        return spread(self.table.where(F.col("split") == "train"))
 
     def test(self) -> DataFrame:
         return self.table.where(F.col("split") == "test")
@@ -148,7 +148,7 @@ def build_model_input(
     path = f"{out_dir}/model_input"
     out.write.mode("overwrite").parquet(path)
     encoders.write().overwrite().save(f"{out_dir}/encoders")
-    return ModelInput(spread(rows.sparkSession.read.parquet(path)), encoders, inputs, path)
+    return ModelInput(rows.sparkSession.read.parquet(path), encoders, inputs, path)
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -453,7 +453,7 @@ def delay_model_notebook_eval(spark: SparkSession, source: str, out_dir: str | N
     assembled.select(
         "split", F.col(S.TARGET_COLUMN).alias("label"), "features", encode.fold_index(hashed, FOLD_SEED).alias("fold")
     ).write.mode("overwrite").parquet(path)
-    mi = ModelInput(spread(spark.read.parquet(path)), codes, inputs, path)
+    mi = ModelInput(spark.read.parquet(path), codes, inputs, path)
     n_train, _ = _split_counts(mi)
     results, tuned, _ = models.tune_forest(mi.train(), "fold", parallelism=parallelism)
     tuned.write().overwrite().save(f"{out_dir}/tuned_forest")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -32,6 +33,8 @@ def _norm(v):
         v = v.item()
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:  # DuckDB hands dates over as timestamps
+        return datetime.datetime.combine(v, datetime.time())
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
         return tuple(_norm(x) for x in (v.tolist() if hasattr(v, "tolist") else v))
     return v

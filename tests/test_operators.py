@@ -187,7 +187,8 @@ def test_number_text_ends_where_the_number_does(spark):
 
 def test_heavy_hitters_follow_a_replaced_table(spark, tmp_path):
     path = str(tmp_path / "t")
+    before = len(spark.sparkContext._jsc.getPersistentRDDs())
     for n in (100, 300):
         spark.range(n).selectExpr("'a' AS k").write.mode("overwrite").parquet(path)
         assert approx.heavy_hitters(spark.read.parquet(path), "k", 0.1).first()["n_total"] == n
-    assert not spark.sparkContext._jsc.getPersistentRDDs()
+    assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
