@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerotab.llm.text import GAP, table, whole_text, written
+from aerotab.llm.text import GAP, numbered, table, whole_text, written
 
 # Keys of a bucket before it splits, and prefix bits at most.  A bucket that is
 # overfull with the last bit stays whole; its keys are still dealt to many tasks.
@@ -96,11 +96,11 @@ def duplicate_groups(
         F.min("id").alias("keep_id"), F.count("*").alias("group_size")
     )
     index = written(
-        entries.select("bucket", "key", F.sha2("plain", 256).alias("sha256"), "keep_id", "group_size", "plain")
+        entries.select("bucket", "key", F.sha2("plain", 256).alias("sha256"), "keep_id", "group_size")
         .sortWithinPartitions("bucket", "key"),
         "exact-index",
     )
-    found = digests.alias("d").join(index.drop("plain").alias("i"), ["key", "sha256"])
+    found = digests.alias("d").join(index.alias("i"), ["key", "sha256"])
     return found.select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("sha256").alias("text_sha256"),
@@ -108,14 +108,12 @@ def duplicate_groups(
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per distinct text (the smallest doc_id), same columns."""
-    groups = duplicate_groups(docs)
-    kept = groups.where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    plain = F.sha2(F.regexp_replace(whole_text("text"), GAP, " "), 256)
-    joined = docs.withColumn("_own", plain).join(
-        kept, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_sha"))
-    )
-    return joined.dropDuplicates(["_id", "_sha"]).select(*docs.columns)
+    """``docs`` with one row per distinct text, same columns: the one with the smallest doc_id, or any where none has an id."""
+    rows = numbered(docs)
+    # Tells rows apart that share an id or have none.
+    own = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("id"), "row")
+    kept = duplicate_groups(rows.select(own.alias("doc_id"), "doc.text")).where("kept").select("doc_id.row")
+    return rows.join(kept, "row").select("doc.*")
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

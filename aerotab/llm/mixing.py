@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerotab.llm.text import GAP, WORD, table, whole_text, written
+from aerotab.llm.text import GAP, WORD, numbered, table, whole_text, written
 
 WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
@@ -73,8 +73,9 @@ def mix(
     weights: Sequence[float] = WEIGHTS,
     share: float = SHARE,
     max_repeats: int = MAX_REPEATS,
+    keep_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """How often the mix takes each row: id, size, source_size, target, copies, taken.
+    """How often the mix takes each row: id, size, source_size, target, copies, taken, and ``keep_cols``.
 
     ``size`` is the number of words of the whole text, ``copies`` how often the
     row is taken (0 to ``max_repeats``) and ``taken`` their product.  Each
@@ -92,6 +93,7 @@ def mix(
         F.col(source_col).cast("string").alias("source"),
         F.regexp_count(whole_text(text_col), F.lit(WORD)).cast("long").alias("size"),
         F.xxhash64(F.col(id_col), whole_text(text_col)).alias("hash"),
+        *keep_cols,
     )
     rows = written(rows, "mix-sizes")
     totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
@@ -108,7 +110,7 @@ def mix(
     chosen = rows.alias("r").join(plan.alias("p"), F.col("r.source").eqNullSafe(F.col("p.source")))
     return chosen.select(
         F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"),
-        (F.col("size") * copies).alias("taken"),
+        (F.col("size") * copies).alias("taken"), *keep_cols,
     )
 
 
@@ -143,9 +145,9 @@ def _refine(rows: DataFrame, plan: DataFrame, level: int) -> DataFrame:
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The mixed corpus: rows of ``docs`` as often as the mix takes them, same columns."""
-    copies = mix(docs).select(F.col("doc_id").alias("_id"), "copies").groupBy("_id").agg(F.max("copies").alias("_n"))
-    joined = docs.join(copies.where("_n > 0"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*docs.columns)
+    rows = numbered(docs)
+    taken = mix(rows.select("row", "doc.doc_id", "doc.text", "doc.source"), keep_cols=["row"]).where("copies > 0").select("row", "copies")
+    return rows.join(taken, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("doc.*")
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
