@@ -118,6 +118,8 @@ class ExampleIndex:
         self.top = np.zeros(len(worth), dtype=np.float32)
         np.maximum.at(self.top, self.terms, self.values)
         self.points = [(0.0, 0.0), (1.0, 1.0)]
+        # The weights of the text being compared; zero in between.
+        self.own = np.zeros(len(worth))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text, scaled to length 1 with the words that no example holds."""
@@ -147,11 +149,11 @@ class ExampleIndex:
         if len(partial) > NEIGHBOURS:
             least = max(least, np.partition(partial, -NEIGHBOURS)[-NEIGHBOURS])
         found = np.flatnonzero(partial + np.repeat(bounds, BLOCK)[:len(partial)] >= least - 1e-6)
-        own = np.zeros(len(self.worth))
-        own[terms] = values
         at = _spans(self.starts[found], self.lengths[found])
         owners = np.repeat(np.arange(len(found)), self.lengths[found])
-        cosines = np.bincount(owners, self.values[at] * own[self.terms[at]], len(found))
+        self.own[terms] = values
+        cosines = np.bincount(owners, self.values[at] * self.own[self.terms[at]], len(found))
+        self.own[terms] = 0.0
         near = np.flatnonzero(cosines >= NEAR)
         best = near[np.lexsort((found[near], -cosines[near]))[:NEIGHBOURS]]
         return found[best], cosines[best]
