@@ -10,15 +10,15 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 import json
 import uuid
 import zlib
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotab.llm.text import table, whole_text, written
@@ -26,32 +26,74 @@ from aerotab.session import scratch_path
 
 END = b"\r\n\r\n"
 INDEX = "archive string, offset long, length long, page_id long, url string"
-PAYLOADS = "page_id long, payload_bytes long, payload_digest string"
+RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+
+# Headers of our own: the page of a record and, in a revisit, that of its response.
+PAGE, FIRST_PAGE = "Page-ID", "Refers-To-Page-ID"
+
+# The revisit profile that the WARC format names for equal payloads.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 # Payload bytes from which equal payloads are stored as revisits of the first.
 REVISIT_BYTES = 100
 
-# Index rows read from one archive by a task, and inflated bytes handled at once.
-BLOCK_RECORDS = 2000
+# Bytes inflated at once.
 CHUNK = 1 << 20
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
-    """Writes one WARC resource record per page into gzip streams under ``path``.
+def _headers(*lines: tuple[str, Column]) -> Column:
+    """Header lines with their values; a line whose value is null is left out."""
+    return F.concat_ws("", *[F.concat(F.lit(f"\r\n{name}: "), value.cast("string")) for name, value in lines])
+
+
+def write_archives(pages: DataFrame, path: str, least_bytes: int = REVISIT_BYTES) -> None:
+    """Writes one WARC record per page into gzip streams under ``path``.
 
-    The payload is the page's html in UTF-8 (null: empty).  The blank lines that
-    end a WARC record are the text writer's line separator.  Header values lose
-    their line breaks; the page's id is kept as a header of its own.
+    The payload is the page's html in UTF-8 (null: empty), behind the headers of
+    the HTTP answer that carries it.  Of pages with equal payloads of at least
+    ``least_bytes`` the smallest page_id is archived as a response; the others
+    become revisit records, which name that response and its digest and hold no
+    payload.  A page without an id is always a response, as are repeated rows of
+    the smallest id.
+
+    The first page of each repeated payload is found on digests alone.  That
+    list is written first, so Spark sends it to the pages while it is small and
+    shuffles them beyond that.
     """
+    run, date = uuid.uuid4().hex, datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = whole_text("html")
-    url = F.regexp_replace(F.coalesce(F.col("url").cast("string"), F.lit("")), r"\s+", " ")
-    record = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")),
-        F.lit(">\r\nWARC-Target-URI: "), url,
-        F.lit("\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.octet_length(html).cast("string"),
-        F.lit("\r\n\r\n"), html,
+    url = F.regexp_replace(F.trim(F.coalesce(F.col("url").cast("string"), F.lit(""))), r"\s+", "%20")
+    rows = written(pages.select(
+        F.monotonically_increasing_id().alias("row"), "page_id", F.when(url != "", url).otherwise("about:blank").alias("url"),
+        html.alias("html"), F.octet_length(html).alias("bytes"), F.sha2(html, 256).alias("digest"),
+    ), "warc-pages")
+    named = rows.where((F.col("bytes") >= least_bytes) & F.col("page_id").isNotNull())
+    first = named.groupBy("digest").agg(F.min(F.struct("page_id", "row", "url")).alias("first"), F.count("*").alias("n"))
+    marked = rows.join(written(first.where("n > 1").select("digest", "first"), "warc-repeated"), "digest", "left")
+
+    revisit = F.coalesce((F.col("bytes") >= least_bytes) & (F.col("page_id") != F.col("first.page_id")), F.lit(False))
+    answer = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "bytes", F.lit("\r\n\r\n"))
+    block = F.when(revisit, answer).otherwise(F.concat(answer, "html"))
+    record_id = F.concat(F.lit(f"<urn:archive:{run}:"), F.col("row"), F.lit(">"))
+    first_id = F.concat(F.lit(f"<urn:archive:{run}:"), F.col("first.row"), F.lit(">"))
+    header = _headers(
+        ("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        ("WARC-Record-ID", record_id),
+        ("WARC-Date", F.lit(date)),
+        ("WARC-Target-URI", F.col("url")),
+        ("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
+        (PAGE, F.col("page_id")),
+        ("WARC-Profile", F.when(revisit, SAME_PAYLOAD)),
+        ("WARC-Refers-To", F.when(revisit, first_id)),
+        ("WARC-Refers-To-Target-URI", F.when(revisit, F.col("first.url"))),
+        ("WARC-Refers-To-Date", F.when(revisit, date)),
+        (FIRST_PAGE, F.when(revisit, F.col("first.page_id"))),
+        ("Content-Type", F.lit("application/http; msgtype=response")),
+        ("Content-Length", F.octet_length(block)),
     )
-    pages.select(record.alias("value")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
+    # The blank lines that end a record are the text writer's line separator.
+    record = F.concat(F.lit("WARC/1.1"), header, F.lit("\r\n\r\n"), block)
+    marked.select(record.alias("value")).write.option("lineSep", END.decode()).option("compression", "gzip").text(path)
 
 
 class _Stream:
@@ -95,7 +137,7 @@ class _Stream:
 
 
 def header_value(header: bytes, name: bytes) -> bytes:
-    """Value of a WARC header, empty when it is missing."""
+    """Value of a header line, empty when it is missing."""
     for line in header.split(b"\r\n"):
         key, _, value = line.partition(b":")
         if key.strip().lower() == name.lower():
@@ -103,8 +145,8 @@ def header_value(header: bytes, name: bytes) -> bytes:
     return b""
 
 
-def _page_id(header: bytes) -> int | None:
-    digits = header_value(header, b"WARC-Record-ID").removeprefix(b"<urn:page:").rstrip(b">")
+def _number(header: bytes, name: str) -> int | None:
+    digits = header_value(header, name.encode())
     return int(digits) if digits else None
 
 
@@ -136,7 +178,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
                         member = gzip.compress(header + END + payload + END, compresslevel=6, mtime=0)
                         out.write(member)
                         url = header_value(header, b"WARC-Target-URI").decode()
-                        rows.append((archive, at, len(member), _page_id(header), url))
+                        rows.append((archive, at, len(member), _number(header, PAGE), url))
                         sidecar.write(f"{url} {json.dumps({'offset': at, 'length': len(member)})}\n".encode())
                         at += len(member)
                 columns = list(zip(*rows, strict=True)) or [[]] * 5
@@ -150,64 +192,58 @@ def normalise_archives(spark: SparkSession, source: str, target: str) -> DataFra
     return files.select("path", "content").mapInArrow(rewrite, INDEX)
 
 
-def read_payloads(index: DataFrame) -> DataFrame:
-    """Reads each indexed record on its own: page_id, payload_bytes, payload_digest (SHA-256)."""
+def parse_record(member: bytes) -> tuple[int | None, int, str, str, int | None]:
+    """Page id, payload size, payload digest, record type and the page referred to, of one record.
+
+    A response's payload is measured and must have the digest that its header
+    gives; a revisit has none, so its headers tell size and digest.
+    """
+    header, _, rest = member.partition(END)
+    answer, _, payload = rest[:int(header_value(header, b"Content-Length"))].partition(END)
+    kind = header_value(header, b"WARC-Type").decode()
+    digest = header_value(header, b"WARC-Payload-Digest").decode().removeprefix("sha256:")
+    size = int(header_value(answer, b"Content-Length"))
+    if kind == "response" and (len(payload), hashlib.sha256(payload).hexdigest()) != (size, digest):
+        raise ValueError(f"damaged payload in record {header_value(header, b'WARC-Record-ID').decode()}")
+    return _number(header, PAGE), size, digest, kind, _number(header, FIRST_PAGE)
+
+
+def read_records(index: DataFrame) -> DataFrame:
+    """Reads each indexed record on its own: page_id, payload_bytes, payload_digest (SHA-256), record_type, refers_to."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name, file = None, None
         for batch in batches:
-            ids, sizes, digests = [], [], []
+            rows = []
             for row in batch.to_pylist():
                 if row["archive"] != name:
                     name = row["archive"]
                     store, path = _filesystem(name)
                     file = store.open_input_file(path)
-                member = gzip.GzipFile(fileobj=io.BytesIO(file.read_at(row["length"], row["offset"]))).read()
-                header, _, rest = member.partition(END)
-                payload = rest[:int(header_value(header, b"Content-Length"))]
-                ids.append(_page_id(header))
-                sizes.append(len(payload))
-                digests.append(hashlib.sha256(payload).hexdigest())
+                rows.append(parse_record(gzip.decompress(file.read_at(row["length"], row["offset"]))))
+            columns = list(zip(*rows, strict=True)) or [[]] * 5
+            types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(digests, pa.string())],
-                ["page_id", "payload_bytes", "payload_digest"],
+                [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"],
             )
 
     block = F.floor(F.col("offset") / F.lit(CHUNK * 8))
     ordered = index.repartition("archive", block).sortWithinPartitions("archive", "offset")
-    return ordered.mapInArrow(read, PAYLOADS)
-
-
-def mark_revisits(payloads: DataFrame, least_bytes: int = REVISIT_BYTES) -> DataFrame:
-    """Adds record_type and refers_to.
-
-    Of records with equal payloads of at least ``least_bytes`` the smallest
-    page_id is the response and the others revisit it; smaller ones are all
-    responses.
-    """
-    large = F.col("payload_bytes") >= least_bytes
-    first = payloads.where(large).groupBy("payload_digest").agg(F.min("page_id").alias("first_id"))
-    joined = payloads.join(first, "payload_digest", "left")
-    revisit = large & (F.col("page_id") != F.col("first_id"))
-    return joined.select(
-        "page_id", "payload_bytes", "payload_digest",
-        F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("first_id")).alias("refers_to"),
-    )
+    return ordered.mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) to normalised archives and reads them back.
 
-    One row per page.  Null html is an empty payload, a null url an empty header
-    and a null page_id stays null; repeated rows get a record each.  Other
-    columns are ignored; an empty table gives an empty result.
+    One row per page.  Null html is an empty payload, a missing url becomes
+    ``about:blank`` and a null page_id stays null; repeated rows get a record
+    each.  Other columns are ignored; an empty table gives an empty result.
     """
     spark = pages.sparkSession
     streams, archives = scratch_path(spark, "warc-streams"), scratch_path(spark, "warc-archives")
     write_archives(pages, streams)
-    index = written(normalise_archives(spark, streams, archives), "warc-index")
-    return mark_revisits(written(read_payloads(index), "warc-payloads"))
+    return read_records(written(normalise_archives(spark, streams, archives), "warc-index"))
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
