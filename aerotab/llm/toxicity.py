@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,9 @@ NEAR = 0.25
 NEIGHBOURS = 15
 PRIOR_WEIGHT = 0.2
 BLOCK = 64
+
+# Share of that cosine which the words not looked up at first may add; sets the speed, not the result.
+WAITING = 0.9
 THRESHOLD = 0.3
 
 # Bytes of the word beginnings that can be signs of toxicity too, so that endings do not hide a stem.
@@ -53,6 +56,11 @@ def stems_of(words: list[bytes]) -> list[bytes]:
     return [word[:STEM] + b"*" for word in words if len(word) > STEM]
 
 
+def word_hash(word: bytes) -> int:
+    """A signed 64-bit hash of a word."""
+    return xxhash.xxh3_64_intdigest(word) - (1 << 63)
+
+
 class Vocabulary:
     """Numbers of the words that labelled examples hold, kept as sorted 64-bit hashes, and the telling stems."""
 
@@ -65,17 +73,17 @@ class Vocabulary:
     def __setstate__(self, state: tuple) -> None:
         self.__init__(*state)
 
-    def number(self, word: bytes) -> int:
-        """The word's number; -1 for one that no example holds."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.known) >= WORDS_KEPT:
-                self.known.clear()
-            value = np.int64(xxhash.xxh3_64_intdigest(word) - (1 << 63))
-            place = int(np.searchsorted(self.hashes, value))
-            found = place if place < len(self.hashes) and self.hashes[place] == value else -1
-            self.known[word] = found
-        return found
+    def numbers(self, words: Collection[bytes]) -> np.ndarray:
+        """The words' numbers; -1 for those that no example holds."""
+        if len(self.known) >= WORDS_KEPT:
+            self.known.clear()
+        new = [word for word in words if word not in self.known]
+        if new:
+            values = np.array(list(map(word_hash, new)))
+            places = np.searchsorted(self.hashes, values)
+            places[self.hashes.take(places, mode="clip") != values if len(self.hashes) else slice(None)] = -1
+            self.known.update(zip(new, places.tolist(), strict=True))
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def terms(self, text: bytes) -> Counter:
         """The text's words and telling stems with their counts."""
@@ -115,15 +123,13 @@ class ExampleIndex:
         self.most = np.maximum.reduceat(self.postings, edges) if len(edges) else self.postings
         self.blocks = self.slots[edges] // BLOCK
         self.first_block = np.searchsorted(edges, self.first)
-        self.top = np.zeros(len(worth), dtype=np.float32)
-        np.maximum.at(self.top, self.terms, self.values)
         self.points = [(0.0, 0.0), (1.0, 1.0)]
         # The weights of the text being compared; zero in between.
         self.own = np.zeros(len(worth))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text, scaled to length 1 with the words that no example holds."""
-        terms = np.fromiter(map(self.vocabulary.number, counts), dtype=np.int64, count=len(counts))
+        terms = self.vocabulary.numbers(counts)
         values = 1 + np.log(np.fromiter(counts.values(), dtype=np.float64, count=len(counts)))
         values *= np.where(terms < 0, self.unseen, self.worth[terms] if len(self.worth) else 0.0)
         values /= max(np.linalg.norm(values), 1e-9)
@@ -133,14 +139,17 @@ class ExampleIndex:
         """Places and cosines of the nearest examples, nearest first; ties go to the earlier place."""
         terms, values = self.vector(counts)
         sizes = self.first[terms + 1] - self.first[terms]
-        reach = self.top[terms] * values
-        # Words that save most postings for what they can add, as long as together they cannot make an example near.
-        order = np.argsort(reach / np.maximum(sizes, 1), kind="stable")
-        later = reach[order].cumsum() < NEAR * 0.6
-        bounded, used = order[later], order[~later]
+        # Examples have length 1, so words add at most the length of their part of the text's vector.  Those that
+        # save most postings for their part wait, as long as together they cannot make an example near.
+        order = np.argsort(values ** 2 / np.maximum(sizes, 1), kind="stable")
+        parts = np.sqrt((values[order] ** 2).cumsum())
+        waiting = int(np.searchsorted(parts, NEAR * WAITING))
+        bounded, used = order[:waiting], order[waiting:]
+        reach = parts[waiting - 1] if waiting else 0.0
         n_blocks = self.first_block[terms[bounded] + 1] - self.first_block[terms[bounded]]
         at = _spans(self.first_block[terms[bounded]], n_blocks)
         bounds = np.bincount(self.blocks[at], self.most[at] * np.repeat(values[bounded], n_blocks), len(self.ids) // BLOCK + 1)
+        bounds = np.minimum(bounds, reach)
         at = _spans(self.first[terms[used]], sizes[used])
         partial = np.bincount(self.slots[at], self.postings[at] * np.repeat(values[used], sizes[used]), len(self.ids))
         if leave_out >= 0:
@@ -244,7 +253,7 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.nd
         for batch in slices(batches):
             total[size] += batch.num_rows
             for text in as_bytes(batch["text"]):
-                terms = np.fromiter(map(vocabulary.number, vocabulary.terms(text)), dtype=np.int64)
+                terms = vocabulary.numbers(vocabulary.terms(text))
                 total[terms[terms >= 0]] += 1
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["term", "n"])
@@ -267,7 +276,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = [words.terms(text) for text in as_bytes(batch["text"])]
-            hashes = [[xxhash.xxh3_64_intdigest(word) - (1 << 63) for word in counts] for counts in found]
+            hashes = [list(map(word_hash, counts)) for counts in found]
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["toxic"], pa.array(hashes, pa.list_(pa.int64())),
                  pa.array([list(counts.values()) for counts in found], pa.list_(pa.int32()))],
@@ -280,8 +289,8 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     vocabulary = Vocabulary(np.unique(np.concatenate([np.empty(0, np.int64), *terms])), words.stems)
     seen, total = document_frequencies(docs, vocabulary)
     worth = np.log((1 + total) / (1 + seen)) + 0.01
-    numbers = [vocabulary.number(word) for word in telling]
-    worth[[n for n in numbers if n >= 0]] *= TELLING_WEIGHT
+    numbers = vocabulary.numbers(telling)
+    worth[numbers[numbers >= 0]] *= TELLING_WEIGHT
     counts = [n.values.to_numpy() for n in rows["counts"]]
     told = zip(rows["doc_id"].to_pylist(), rows["toxic"].to_pylist(), (np.searchsorted(vocabulary.hashes, t) for t in terms), counts, strict=True)
     index = ExampleIndex(vocabulary, worth, math.log(1 + total) + 0.01, list(told))
