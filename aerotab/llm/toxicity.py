@@ -97,6 +97,10 @@ def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
+# What an index lists again wherever it arrives.
+LISTED = ("slots", "postings", "first", "most", "blocks", "first_block", "own")
+
+
 class ExampleIndex:
     """Posting lists with block maxima over the labelled examples."""
 
@@ -114,18 +118,31 @@ class ExampleIndex:
         self.starts = self.lengths.cumsum() - self.lengths
         self.terms = np.concatenate([np.empty(0, np.int32), *(examples[n][2] for n in order)]).astype(np.int32)
         self.values = np.concatenate([np.empty(0), *(vectors[n] for n in order)]).astype(np.float32)
-        slots = np.repeat(np.arange(len(order), dtype=np.int32), self.lengths)
-        by_term = np.lexsort((slots, self.terms))
+        self.points = [(0.0, 0.0), (1.0, 1.0)]
+        self.list_postings()
+
+    def __getstate__(self) -> dict:
+        """All but the posting lists, which take twice the room of the examples and little time to list again."""
+        return {name: value for name, value in self.__dict__.items() if name not in LISTED}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.list_postings()
+
+    def list_postings(self) -> None:
+        """Lists the examples by word, with the largest weight in each block."""
+        slots = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
+        cells = self.terms.astype(np.int64) * (len(self.ids) + 1) + slots
+        by_term = np.argsort(cells)
         self.slots, self.postings = slots[by_term], self.values[by_term]
-        self.first = np.searchsorted(self.terms[by_term], np.arange(len(worth) + 1))
-        cells = self.terms[by_term].astype(np.int64) * len(order) + self.slots // BLOCK
+        self.first = np.concatenate([[0], np.bincount(self.terms, minlength=len(self.worth)).cumsum()])
+        cells = self.terms[by_term].astype(np.int64) * (len(self.ids) + 1) + self.slots // BLOCK
         edges = np.flatnonzero(np.diff(cells, prepend=-1))
         self.most = np.maximum.reduceat(self.postings, edges) if len(edges) else self.postings
         self.blocks = self.slots[edges] // BLOCK
         self.first_block = np.searchsorted(edges, self.first)
-        self.points = [(0.0, 0.0), (1.0, 1.0)]
         # The weights of the text being compared; zero in between.
-        self.own = np.zeros(len(worth))
+        self.own = np.zeros(len(self.worth))
 
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text, scaled to length 1 with the words that no example holds."""
@@ -304,7 +321,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
             shares = [index.votes(vocabulary.terms(text), places[n])[0] for n, text in zip(ids, as_bytes(batch["text"]), strict=True)]
             yield pa.RecordBatch.from_arrays([pa.array(shares, pa.float64()), batch["toxic"]], ["share", "toxic"])
 
-    shares = examples.repartition(max(1, len(index.ids) // 256)).mapInArrow(vote, "share double, toxic int").toArrow()
+    shares = examples.repartition(max(1, len(index.ids) // 1024)).mapInArrow(vote, "share double, toxic int").toArrow()
     index.calibrate(shares["share"].to_numpy(), shares["toxic"].to_numpy())
     return index
 
