@@ -1,4 +1,4 @@
-"""What was known before a flight: recent delays of its carrier and airports, and whether they help the delay model.
+"""What was known before a flight: recent delays of its carrier, airports and aircraft, and whether they help the delay model.
 
 Delays are summed per value and day first, so the sliding window runs over days, not
 flights: a hub airport has as many rows there as any other airport that is open daily.
@@ -84,6 +84,55 @@ def enriched_delay_model_eval(spark: SparkSession, source: str, out_dir: str | N
     return results[0].unionByName(results[1])
 
 
+# What stands in TailNum when the aircraft is not known.
+UNKNOWN_AIRCRAFT = ("NA", "0", "UNKNOW")
+
+
+def aircraft_rotations(flown: DataFrame) -> DataFrame:
+    """How late each flight's aircraft arrived from its previous flight, and whether it arrived where the flight starts.
+
+    One row per TailNum, flight_date, CRSDepTime and Origin present.  An aircraft's flights at
+    one date and time count as one stop of its rotation, so repeated rows change nothing; its
+    previous flights are those of the stop before.  Flights without a valid date or a known
+    aircraft are left out.
+    """
+    date = cal.flight_date(F.col("Year"), F.col("Month"), F.col("DayofMonth")).alias("flight_date")
+    known = flown.where(F.col("TailNum").isNotNull() & ~F.col("TailNum").isin(*UNKNOWN_AIRCRAFT))
+    known = known.select("TailNum", date, "CRSDepTime", "Origin", "Dest", read_double(flown, "ArrDelay").alias("delay"))
+    stops = known.where("flight_date is not null").groupBy("TailNum", "flight_date", "CRSDepTime").agg(
+        F.max("delay").alias("delay"), F.collect_set("Origin").alias("origins"), F.collect_set("Dest").alias("dests")
+    )
+    stop = F.struct("flight_date", "CRSDepTime", "delay", "dests")
+    before = F.lag(stop).over(Window.partitionBy("TailNum").orderBy("flight_date", "CRSDepTime"))
+    return stops.withColumn("before", before).select("TailNum", "flight_date", "CRSDepTime", F.explode("origins").alias("Origin"), "before").select(
+        "TailNum", "flight_date", "CRSDepTime", "Origin",
+        F.col("before.flight_date").alias("previous_date"), F.col("before.CRSDepTime").alias("previous_dep_time"),
+        F.col("before.delay").alias("previous_delay"), F.array_contains("before.dests", F.col("Origin")).alias("arrived_here"),
+    )
+
+
+def aircraft_rotation_features(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
+    """Write the aircraft rotation feature table of the history and return it."""
+    path = f"{out_dir or scratch_path(spark, 'aircraft_rotation_features')}/rotations"
+    aircraft_rotations(clean.filter_cancelled(history(spark, source))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+AIRCRAFT_ROTATION_FEATURES_SQL = f"""
+WITH flown AS (
+  SELECT TailNum, try_cast(printf('%04d-%02d-%02d', Year, Month, DayofMonth) AS DATE) AS flight_date,
+         CRSDepTime, Origin, Dest, {q.as_double('ArrDelay')} AS delay
+  FROM ontime WHERE Cancelled = 0 AND TailNum NOT IN {UNKNOWN_AIRCRAFT}),
+f AS (SELECT *, epoch(flight_date) + CRSDepTime AS moment FROM flown WHERE flight_date IS NOT NULL),
+own AS (SELECT DISTINCT TailNum, flight_date, CRSDepTime, Origin, moment FROM f),
+latest AS (SELECT o.*, max(p.moment) AS before FROM own o LEFT JOIN f p ON p.TailNum = o.TailNum AND p.moment < o.moment GROUP BY ALL)
+SELECT l.TailNum, l.flight_date, l.CRSDepTime, l.Origin, min(p.flight_date) AS previous_date, min(p.CRSDepTime) AS previous_dep_time,
+       max(p.delay) AS previous_delay, bool_or(p.Dest = l.Origin) AS arrived_here
+FROM latest l LEFT JOIN f p ON p.TailNum = l.TailNum AND p.moment = l.before
+GROUP BY l.TailNum, l.flight_date, l.CRSDepTime, l.Origin
+"""
+
+
 RECENT_DELAY_FEATURES_SQL = f"""
 WITH flown AS (
   SELECT UniqueCarrier, Origin, Dest, {q.as_double('ArrDelay')} AS delay,

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aerotab.plans import modeling, recent, refresh
+from aerotab.plans import modeling, recent, refresh, relations
 from aerotab.sources.history import read_table
 from aerotab.sources.published import new_version, publish, published
 from compare import assert_matches_sql
@@ -14,6 +14,8 @@ from conftest import data_dir
 SMALL = "sf0.001"
 
 CASES = {
+    "aircraft_rotation_features": (recent.aircraft_rotation_features, recent.AIRCRAFT_ROTATION_FEATURES_SQL),
+    "model_input_correlations": (relations.model_input_correlations, relations.MODEL_INPUT_CORRELATIONS_SQL),
     "recent_delay_features": (recent.recent_delay_features, recent.RECENT_DELAY_FEATURES_SQL),
     "departures_unseen_categories": (refresh.departures_unseen_categories, refresh.DEPARTURES_UNSEEN_CATEGORIES_SQL),
     "carrier_code_drift": (refresh.carrier_code_drift, refresh.CARRIER_CODE_DRIFT_SQL),
@@ -35,6 +37,14 @@ def test_recent_days_are_calendar_days(spark):
     assert found == {(2, 27): (0, None), (2, 29): (1, 10.0), (3, 1): (2, 15.0), (3, 2): (2, 15.0), (3, 28): (1, 20.0), (3, 29): (1, 7.0)}
 
 
+def test_correlations_of_constant_and_few_rows(spark):
+    # Made-up numbers: b falls as a rises, c is constant, one row lacks a value.
+    rows = spark.createDataFrame([(1.0, 9.0, 5), (2.0, 4.0, 5), (3.0, 1.0, 5), (None, 0.0, 5)], "a double, b double, c int")
+    found = {(r.column_a, r.column_b): (r.n, r.pearson, r.spearman) for r in relations.correlations(rows, "abc").collect()}
+    assert found["a", "b"] == (3, pytest.approx(-0.9897, abs=1e-4), pytest.approx(-1)) and found["a", "c"] == found["b", "c"] == (3, None, None)
+    assert {tuple(r)[2:] for r in relations.correlations(rows.limit(0), "abc").collect()} == {(0, None, None)}
+
+
 def test_walk_forward_ignores_later_years(spark, tmp_path):
     base = data_dir(SMALL)
     results = refresh.walk_forward_delay_eval(spark, base).orderBy("test_year").collect()
