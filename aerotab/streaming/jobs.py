@@ -1,7 +1,9 @@
 """Structured Streaming versions of the monitoring, ingest and scoring jobs.
 
 Sources are folders of Parquet files that the stream picks up as they land
-(oldest first); ``max_files_per_trigger`` bounds a micro-batch.  State lives
+(oldest first).  A micro-batch takes the files that wait, up to
+``BATCH_BYTES`` of them, so a backlog is read by all task slots at once;
+``max_files_per_trigger`` bounds a batch by its files instead.  State lives
 in the checkpoint folder given to each job, so a stopped job restarts where
 it left off.  Sinks are written by ``foreachBatch`` functions that are
 idempotent per batch id: a batch replayed after a failure overwrites what
@@ -33,6 +35,10 @@ from aerotab.sources.history import read_numbers
 
 DATE_KEYS = ["Year", "Month", "DayofMonth"]
 
+# Files read by one micro-batch, in bytes.  Each batch has fixed costs (its plan, the
+# commit of its state and its output), which a batch per file would pay for every file.
+BATCH_BYTES = 4 * 1024**3
+
 
 def file_stream(
     spark: SparkSession, folder: str, schema: T.StructType, max_files_per_trigger: int | None = None
@@ -41,6 +47,8 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
@@ -310,7 +318,7 @@ QUARANTINE_SCHEMA = T.StructType([
 
 
 def run_line_ingest(spark: SparkSession, source_folder: str, checkpoint: str, sink: str,
-                    max_files_per_trigger: int | None = 1) -> tuple[DataFrame, DataFrame]:
+                    max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse landing lines as they arrive; append typed flights and quarantined lines exactly once."""
     lines = file_stream(spark, source_folder, LINE_SCHEMA, max_files_per_trigger)
     accepted_sink = batch_folder_sink(os.path.join(sink, "accepted"))
@@ -328,7 +336,7 @@ def run_line_ingest(spark: SparkSession, source_folder: str, checkpoint: str, si
 
 
 def run_delay_scoring(spark: SparkSession, source_folder: str, model_path: str, checkpoint: str, sink: str,
-                      departure_schema: T.StructType, max_files_per_trigger: int | None = 1) -> DataFrame:
+                      departure_schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Score take-off requests as they arrive with a saved scoring pipeline, loaded once.
 
     A request's daily volume counts the requests of its date seen so far:

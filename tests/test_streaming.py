@@ -6,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from aerotab import schema as S
 from aerotab.plans import profiling, reports
 from aerotab.sources.history import history
 from aerotab.streaming import jobs
@@ -62,6 +63,15 @@ def test_daily_volume_stream(spark, staged):
     assert_same_rows(got.toPandas(), exp.toPandas())
 
 
+def test_a_backlog_of_line_files_is_one_batch(spark, tmp_path):
+    lines = spark.range(6).select(F.col("id").alias("line_id"), F.lit("a.csv").alias("src_file"), F.col("id").cast("int").alias("line_no"),
+                                  F.lit("no flight").alias("line"), F.lit(None).cast("timestamp_ntz").alias("landed_at"))
+    lines.repartition(6).write.parquet(str(tmp_path / "landing"))
+    _, rejected = jobs.run_line_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), str(tmp_path / "sink"))
+    assert rejected.count() == 6
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
+
+
 def test_row_audit_stream(spark, staged):
     base, parts = staged
     got = _run_with_restart(spark, parts, jobs.run_row_audit)
