@@ -291,7 +291,7 @@ def hourly_departures(stream: DataFrame, allowed_lateness: str | None = None) ->
 
 
 def run_hourly_departures(spark: SparkSession, source_folder: str, checkpoint: str, sink: str,
-                          max_files_per_trigger: int | None = 1) -> DataFrame:
+                          max_files_per_trigger: int | None = None) -> DataFrame:
     counts = hourly_departures(history_stream(spark, source_folder, max_files_per_trigger))
     run_to_end(_start(counts, checkpoint, update_log_sink(sink), "update", "hourly_departures"))
     return read_update_log(spark, sink, ["Origin", "window_start"]).select(

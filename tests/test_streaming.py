@@ -63,6 +63,14 @@ def test_daily_volume_stream(spark, staged):
     assert_same_rows(got.toPandas(), exp.toPandas())
 
 
+@pytest.mark.parametrize("run", [jobs.run_hourly_departures])
+def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run):
+    flights = [{"Year": 2005, "Month": 1, "DayofMonth": d, "CRSDepTime": 900, "Origin": "AAA", "Cancelled": 0} for d in range(1, 7)]
+    spark.createDataFrame(flights, S.HISTORY_SCHEMA).repartition(6).write.parquet(str(tmp_path / "landing"))
+    assert run(spark, str(tmp_path / "landing"), str(tmp_path / "checkpoint"), str(tmp_path / "sink")).count()
+    assert [name for name in os.listdir(tmp_path / "checkpoint" / "commits") if name.isdigit()] == ["0"]
+
+
 def test_a_backlog_of_line_files_is_one_batch(spark, tmp_path):
     lines = spark.range(6).select(F.col("id").alias("line_id"), F.lit("a.csv").alias("src_file"), F.col("id").cast("int").alias("line_no"),
                                   F.lit("no flight").alias("line"), F.lit(None).cast("timestamp_ntz").alias("landed_at"))
