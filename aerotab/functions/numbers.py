@@ -23,6 +23,9 @@ ASCII_WHITESPACE = " \t\n\r\x0b\x0c"
 # A decimal number: optional sign, digits, optional fraction.
 DECIMAL_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
+# The same with ASCII white space around it.
+PADDED_NUMBER = r"\A[ \t\n\r\x0b\x0c]*[+-]?[0-9]+(?:\.[0-9]+)?[ \t\n\r\x0b\x0c]*\z"
+
 MISSING_MARKER = "NA"
 
 
@@ -37,6 +40,15 @@ def number_text(c: Column) -> Column:
     return F.when(t.rlike(DECIMAL_NUMBER), t)
 
 
+def lacks_number(c: Column) -> Column:
+    """Whether :func:`text_to_double` finds no number in a string column; never null.
+
+    One pattern match a value.  Where many columns are only checked, reading them all
+    makes generated code too long for the JVM to compile.
+    """
+    return F.when(c.rlike(PADDED_NUMBER), F.lit(False)).otherwise(F.lit(True))
+
+
 def _framed_like_number(t: Column) -> Column:
     """First character a digit or sign and last character a digit."""
     first = F.ascii(t)

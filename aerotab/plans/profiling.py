@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerotab import schema as S
-from aerotab.functions.numbers import MISSING_MARKER, read_as, read_double, text_to_double
+from aerotab.functions.numbers import MISSING_MARKER, lacks_number, read_as, read_double
 from aerotab.operators import clean, profile
 from aerotab.operators.distribution import QUARTILES, describe_columns, describe_value
 from aerotab.plans import sqltext as q
@@ -67,7 +67,7 @@ DISTINCT_COUNTS_SQL = " UNION ALL ".join(
 
 def missing_conditions() -> dict:
     """Per column, when a stored value reads as missing."""
-    out = {c: text_to_double(F.col(c)).isNull() for c in S.NUMBER_TEXT_COLUMNS}
+    out = {c: lacks_number(F.col(c)) for c in S.NUMBER_TEXT_COLUMNS}
     out.update({c: F.col(c) == F.lit(MISSING_MARKER) for c in ("TailNum", "CancellationCode")})
     return out
 

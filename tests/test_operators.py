@@ -192,3 +192,11 @@ def test_heavy_hitters_follow_a_replaced_table(spark, tmp_path):
         spark.range(n).selectExpr("'a' AS k").write.mode("overwrite").parquet(path)
         assert approx.heavy_hitters(spark.read.parquet(path), "k", 0.1).first()["n_total"] == n
     assert len(spark.sparkContext._jsc.getPersistentRDDs()) == before
+
+
+def test_lacks_number_agrees_with_reading(spark):
+    from aerotab.functions.numbers import lacks_number, text_to_double
+    texts = ["15", " 15", "12.5\t", "-3", "+4", "NA", "", " ", "1 2", "12.", ".5", "1e3", "15\n", "\x0015", "9" * 30, "NaN", "Infinity", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string")
+    assert rows.where(lacks_number(F.col("t")) != text_to_double(F.col("t")).isNull()).count() == 0
+    assert rows.where(lacks_number(F.col("t")).isNull()).count() == 0
