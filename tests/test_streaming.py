@@ -63,7 +63,8 @@ def test_daily_volume_stream(spark, staged):
     assert_same_rows(got.toPandas(), exp.toPandas())
 
 
-@pytest.mark.parametrize("run", [jobs.run_hourly_departures, jobs.run_missing_audit, jobs.run_daily_volume])
+@pytest.mark.parametrize("run", [jobs.run_daily_volume, jobs.run_hourly_departures, jobs.run_missing_audit,
+                                 jobs.run_row_audit, jobs.run_summary_stats])
 def test_a_backlog_of_files_is_one_batch(spark, tmp_path, run):
     flights = [{"Year": 2005, "Month": 1, "DayofMonth": d, "CRSDepTime": 900, "Origin": "AAA", "Cancelled": 0} for d in range(1, 7)]
     spark.createDataFrame(flights, S.HISTORY_SCHEMA).repartition(6).write.parquet(str(tmp_path / "landing"))
