@@ -146,16 +146,13 @@ def test_grid_search_matches_fold_by_fold_fits(spark, model_input):
     assert all((r["test_rmse"] is None) != r["chosen"] for r in table)
 
 
-def test_tree_counts_are_scored_on_parts_of_one_forest(spark, model_input, monkeypatch):
-    fitted, fit = [], M.models.forest
-    monkeypatch.setattr(M.models, "forest", lambda rows, settings, **more: fitted.append(settings) or fit(rows, settings, **more))
-    grid = {"num_trees": (2, 4), "max_depth": (2,), "max_bins": (32,)}
-    results, best, point = M.models.tune_forest(model_input[0].train(1), "fold", grid=grid, parallelism=2)
-    assert [f.num_trees for f in fitted] == [4, 4, 4, point[0]] and best.getNumTrees == point[0]
-    assert len({rmse for _, rmse in results}) == 2
-    test = model_input[0].test()
-    whole = M.regression_metrics(best.transform(test)).first()["rmse"]
-    assert M.models.forest_size_errors(best, test, [point[0]])[point[0]] == pytest.approx(whole)
+def test_each_tree_count_is_scored_on_its_own_forest(spark, model_input):
+    train = model_input[0].train(1)
+    assert train.rdd.getNumPartitions() == 1
+    results, _, _ = M.models.tune_forest(train, "fold", grid={"num_trees": (2, 4), "max_depth": (2,), "max_bins": (32,)}, parallelism=4)
+    for (t, d, b), mean_rmse in results:
+        folds = M.models.fold_metrics(train, "fold", 3, M.models.ForestSettings(t, d, b)).collect()
+        assert mean_rmse == pytest.approx(sum(r["rmse"] for r in folds) / 3, rel=1e-9)
 
 
 def test_feature_importance_sums_to_one(spark):
