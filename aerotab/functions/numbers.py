@@ -43,31 +43,20 @@ def number_text(c: Column) -> Column:
 def lacks_number(c: Column) -> Column:
     """Whether :func:`text_to_double` finds no number in a string column; never null.
 
-    One pattern match a value.  Where many columns are only checked, reading them all
-    makes generated code too long for the JVM to compile.
+    One pattern match a value.
     """
     return F.when(c.rlike(PADDED_NUMBER), F.lit(False)).otherwise(F.lit(True))
 
 
-def _framed_like_number(t: Column) -> Column:
-    """First character a digit or sign and last character a digit."""
-    first = F.ascii(t)
-    last = F.ascii(F.substring(t, -1, 1))
-    return (first.between(48, 57) | (first == 43) | (first == 45)) & last.between(48, 57)
-
-
 def text_to_double(c: Column) -> Column:
     """A decimal number read from text, else null.
 
-    Whole numbers take a fast path: text framed by a digit or sign and a
-    digit, without a decimal point, is a number exactly when it casts to a
-    64-bit integer.  Everything else (fractions, numbers beyond 64 bits) is
-    checked against the decimal-number pattern before it is cast.
+    One pattern match and one cast, which itself skips the white space around the
+    number.  This is short on purpose: a table has many such columns, and the JVM does
+    not compile a generated method above 8,000 bytes but interprets it for every row.
     """
-    t = ascii_trim(c)
-    whole = F.when(F.instr(t, ".") == 0, t.try_cast(T.LongType()))
-    slow = F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(T.DoubleType()))
-    return F.when(_framed_like_number(t), F.coalesce(whole.cast(T.DoubleType()), slow))
+    # Adding zero turns a negative zero into zero.
+    return F.when(c.rlike(PADDED_NUMBER), c.try_cast(T.DoubleType()) + F.lit(0.0))
 
 
 def text_to_int(c: Column) -> Column:

@@ -39,22 +39,32 @@ def _is_single_value(i: int) -> Column:
     return (rows > 0) & ((n == 0) | ((n == rows) & lo.eqNullSafe(hi)))
 
 
+def _beside_first_row(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column], list[Column]]:
+    """``df`` with one of its rows beside every row, the aggregates that compare them, and one flag per column.
+
+    A column has a single value when no row differs from that one.  Counting differences
+    needs no text in the aggregation, so nothing is sorted or copied for it.
+    """
+    first = df.select(*[F.col(c).alias(f"_v{i}") for i, c in enumerate(columns)]).limit(1)
+    differs = [F.count_if(~F.col(c).eqNullSafe(F.col(f"_v{i}"))).alias(f"_d{i}") for i, c in enumerate(columns)]
+    flags = [((F.col("_rows") > 0) & (F.col(f"_d{i}") == 0)).alias(f"_c{i}") for i in range(len(columns))]
+    return df.crossJoin(F.broadcast(first)), [F.count(F.lit(1)).alias("_rows"), *differs], flags
+
+
 def constant_column_names(
     df: DataFrame, columns: Iterable[str] | None = None, protect: Iterable[str] = ()
 ) -> list[str]:
     """Columns of ``df`` holding exactly one distinct value, null counting as one.
 
-    One aggregation of ``count``, ``min`` and ``max`` per column; the result
-    is one row whose width is bounded by the column count.  Protected columns
-    are never reported.
+    One aggregation; the result is one row whose width is bounded by the
+    column count.  Protected columns are never reported.
     """
     protect = set(protect)
     candidates = [c for c in (columns if columns is not None else df.columns) if c not in protect]
     if not candidates:
         return []
-    aggs = _single_value_aggs(candidates)
-    flags = [_is_single_value(i).alias(f"_c{i}") for i in range(len(candidates))]
-    row = df.agg(*aggs).select(*flags).first()
+    compared, aggs, flags = _beside_first_row(df, candidates)
+    row = compared.agg(*aggs).select(*flags).first()
     return [c for i, c in enumerate(candidates) if row[f"_c{i}"]]
 
 
@@ -71,13 +81,13 @@ def cleaning_facts(
     candidates = [c for c in df.columns if c not in protect]
     flown = F.col(flag) == 0
     usable = flown & arr_delay.isNotNull() & ~F.isnan(arr_delay) & distance.isNotNull() & ~F.isnan(distance)
-    aggs = _single_value_aggs(candidates) + [
+    compared, aggs, flags = _beside_first_row(df, candidates)
+    aggs += [
         F.count_if(flown).alias("_flown"),
         F.count_if(F.col(flag) == 1).alias("_cancelled"),
         F.count_if(usable).alias("_usable"),
     ]
-    flags = [_is_single_value(i).alias(f"_c{i}") for i in range(len(candidates))]
-    row = df.agg(*aggs).select(*flags, "_rows", "_flown", "_cancelled", "_usable").first()
+    row = compared.agg(*aggs).select(*flags, "_rows", "_flown", "_cancelled", "_usable").first()
     removed = [c for i, c in enumerate(candidates) if row[f"_c{i}"]]
     counts = {"rows": row["_rows"], "flown": row["_flown"], "cancelled": row["_cancelled"], "usable": row["_usable"]}
     return removed, counts

@@ -200,3 +200,22 @@ def test_lacks_number_agrees_with_reading(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string")
     assert rows.where(lacks_number(F.col("t")) != text_to_double(F.col("t")).isNull()).count() == 0
     assert rows.where(lacks_number(F.col("t")).isNull()).count() == 0
+
+
+def test_single_valued_columns_are_found_with_nulls(spark):
+    df = spark.createDataFrame([(1, None, "a", None), (1, None, "a", "b")], "w int, x string, y string, z string")
+    assert clean.constant_column_names(df) == ["w", "x", "y"]
+    assert clean.constant_column_names(df.where("w > 1")) == []
+
+
+def test_reading_all_numbers_stays_compiled(spark, tmp_path):
+    """The JVM interprets generated methods of more than 8,000 bytes."""
+    import re
+    from aerotab.sources.history import typed_history
+
+    path = str(tmp_path / "history")
+    spark.createDataFrame([], S.HISTORY_SCHEMA).write.parquet(path)
+    typed = typed_history(spark.read.schema(S.HISTORY_SCHEMA).parquet(path))
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", typed._jdf.queryExecution().explainString(mode))
+    assert sizes and max(map(int, sizes)) <= 8000
