@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerotab import schema as S
+from aerotab.operators.joins import join_on_keys, stored
 
 
 def drop_forbidden(df: DataFrame, names: Iterable[str] = S.FORBIDDEN_COLUMNS) -> DataFrame:
@@ -21,24 +22,6 @@ def drop_forbidden(df: DataFrame, names: Iterable[str] = S.FORBIDDEN_COLUMNS) ->
     return df.drop(*names)
 
 
-def _single_value_aggs(columns: Sequence[str]) -> list[Column]:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(columns):
-        aggs += [
-            F.count(F.col(c)).alias(f"_n{i}"),
-            F.min(F.col(c)).alias(f"_lo{i}"),
-            F.max(F.col(c)).alias(f"_hi{i}"),
-        ]
-    return aggs
-
-
-def _is_single_value(i: int) -> Column:
-    """One distinct value, null counting as a value: all null, or no null and min = max."""
-    n, lo, hi = F.col(f"_n{i}"), F.col(f"_lo{i}"), F.col(f"_hi{i}")
-    rows = F.col("_rows")
-    return (rows > 0) & ((n == 0) | ((n == rows) & lo.eqNullSafe(hi)))
-
-
 def _beside_first_row(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[Column], list[Column]]:
     """``df`` with one of its rows beside every row, the aggregates that compare them, and one flag per column.
 
@@ -115,25 +98,27 @@ def drop_constant(df: DataFrame, protect: Iterable[str] = (), columns: Iterable[
 def constant_columns_by_group(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """``(key, column, value)`` for each column holding one value within a group.
 
-    ``value`` is the single value as text, null when it is null.  The
-    aggregation is algebraic (count, min, max), so a group holding a large
-    share of the rows is combined on the map side and never lands whole in
-    one task.
+    ``value`` is the single value as text, null when it is null.  One row of
+    each group is looked up, and the rows that differ from it are counted.  The
+    aggregations hold numbers only, so no task sorts its rows, and a group holding
+    a large share of them is combined on the map side.
     """
-    aggs = _single_value_aggs(columns)
-    grouped = df.groupBy(key).agg(*aggs)
+    texts = [f"_v{i}" for i in range(len(columns))]
+    hashed = df.select(key, *[F.col(c).alias(v) for c, v in zip(columns, texts)], F.xxhash64(*columns).alias("_hash"))
+    least = hashed.groupBy(key).agg(F.min("_hash").alias("_least"))
+    # Copies of the row are combined first; different rows with one hash leave one of them.
+    chosen = join_on_keys(hashed, least, [key]).where(F.col("_hash") == F.col("_least")).select(key, *texts).distinct()
+    one = stored(chosen.dropDuplicates([key]))
+    differs = [F.count_if(~F.col(c).eqNullSafe(F.col(v))).alias(f"_d{i}") for i, (c, v) in enumerate(zip(columns, texts))]
+    grouped = join_on_keys(df.select(*dict.fromkeys([key, *columns])), one, [key]).groupBy(key).agg(*differs)
     entries = F.array(
         *[
-            F.struct(
-                F.lit(c).alias("column"),
-                _is_single_value(i).alias("single"),
-                F.col(f"_lo{i}").cast(T.StringType()).alias("value"),
-            )
-            for i, c in enumerate(columns)
+            F.struct(F.lit(c).alias("column"), (F.col(f"_d{i}") == 0).alias("single"), F.col(v).cast(T.StringType()).alias("value"))
+            for i, (c, v) in enumerate(zip(columns, texts))
         ]
     )
     return (
-        grouped.select(F.col(key), F.inline(entries))
+        join_on_keys(grouped, one, [key]).select(F.col(key), F.inline(entries))
         .where(F.col("single"))
         .select(key, "column", "value")
     )

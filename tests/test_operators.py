@@ -202,6 +202,14 @@ def test_lacks_number_agrees_with_reading(spark):
     assert rows.where(lacks_number(F.col("t")).isNull()).count() == 0
 
 
+def test_constant_columns_per_group_hold_no_text_while_aggregating(spark):
+    rows = [("a", 1, "x", None), ("a", 1, "y", None), ("b", 2, None, "z"), ("b", 3, "w", "z"), ("c", 4, "u", None), ("c", 4, "u", "v")]
+    found = clean.constant_columns_by_group(spark.createDataFrame(rows * 2, "k string, n int, s string, t string"), "k", ["n", "s", "t"])
+    assert sorted(map(tuple, found.collect()), key=str) == [
+        ("a", "n", "1"), ("a", "t", None), ("b", "t", "z"), ("c", "n", "4"), ("c", "s", "u")]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_single_valued_columns_are_found_with_nulls(spark):
     df = spark.createDataFrame([(1, None, "a", None), (1, None, "a", "b")], "w int, x string, y string, z string")
     assert clean.constant_column_names(df) == ["w", "x", "y"]
