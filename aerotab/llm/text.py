@@ -7,6 +7,7 @@ anything else.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -69,3 +70,14 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     ASCII letters, which is what the operators' word rules ask for.
     """
     return [value or b"" for value in column.cast(pa.binary()).to_pylist()]
+
+
+def return_free_memory() -> None:
+    """Gives memory that this process has freed back to the system, where its C library can.
+
+    The GNU C library keeps freed arrays of some megabytes for later use, which in a
+    worker that Spark keeps for other tasks may never come.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)

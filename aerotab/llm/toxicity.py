@@ -17,15 +17,17 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerotab.llm.licenses import words_of
-from aerotab.llm.text import as_bytes, slices, table, whole_text, written
+from aerotab.llm.text import as_bytes, return_free_memory, slices, table, whole_text, written
 
 # Labelled rows that a model learns from at most, chosen by a hash of their ids.
 MAX_EXAMPLES = 10_000
@@ -48,7 +50,7 @@ THRESHOLD = 0.3
 STEM = 5
 
 # Distinct words whose numbers a task remembers.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 100_000
 
 
 def stems_of(words: list[bytes]) -> list[bytes]:
@@ -94,10 +96,12 @@ class Vocabulary:
 def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of several slices, one after the other."""
     ends = lengths.cumsum()
-    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+    places = np.repeat(starts - ends + lengths, lengths)
+    places += np.arange(len(places))
+    return places
 
 
-# What an index lists again wherever it arrives.
+# What an index lists from its examples when it is first searched.
 LISTED = ("slots", "postings", "first", "most", "blocks", "first_block", "own")
 
 
@@ -107,43 +111,52 @@ class ExampleIndex:
     def __init__(self, vocabulary: Vocabulary, worth: np.ndarray, unseen: float, examples: list[tuple]):
         """``worth`` is each word's weight and ``unseen`` that of others; ``examples`` are id, label, word numbers, counts."""
         self.vocabulary, self.worth, self.unseen = vocabulary, worth, unseen
-        vectors = [(1 + np.log(counts)) * worth[terms] for _, _, terms, counts in examples]
-        vectors = [v / max(np.linalg.norm(v), 1e-9) for v in vectors]
+        vectors, weightiest = [], []
+        for _, _, terms, counts in examples:
+            vector = (1 + np.log(counts)) * worth[terms]
+            vector /= max(np.linalg.norm(vector), 1e-9)
+            weightiest.append(int(terms[vector.argmax()]) if len(vector) else -1)
+            vectors.append(vector.astype(np.float32))
         # Examples with the same weightiest word lie together, which keeps block maxima low elsewhere.
-        order = sorted(range(len(examples)), key=lambda n: (examples[n][2][vectors[n].argmax()] if len(vectors[n]) else -1, examples[n][0]))
+        order = sorted(range(len(examples)), key=lambda n: (weightiest[n], examples[n][0]))
         self.ids = [examples[n][0] for n in order]
         self.labels = np.array([examples[n][1] for n in order], dtype=np.float64)
         self.rate = (self.labels.sum() + 0.5) / (len(order) + 5)
         self.lengths = np.array([len(vectors[n]) for n in order], dtype=np.int64)
         self.starts = self.lengths.cumsum() - self.lengths
-        self.terms = np.concatenate([np.empty(0, np.int32), *(examples[n][2] for n in order)]).astype(np.int32)
-        self.values = np.concatenate([np.empty(0), *(vectors[n] for n in order)]).astype(np.float32)
+        self.terms = np.concatenate([np.empty(0, np.int32), *(examples[n][2] for n in order)], dtype=np.int32, casting="same_kind")
+        self.values = np.concatenate([np.empty(0, np.float32), *(vectors[n] for n in order)])
         self.points = [(0.0, 0.0), (1.0, 1.0)]
-        self.list_postings()
 
     def __getstate__(self) -> dict:
-        """All but the posting lists, which take twice the room of the examples and little time to list again."""
+        """All but the posting lists, which take twice the room of the examples and little time to list."""
         return {name: value for name, value in self.__dict__.items() if name not in LISTED}
 
-    def __setstate__(self, state: dict) -> None:
-        self.__dict__.update(state)
-        self.list_postings()
-
     def list_postings(self) -> None:
         """Lists the examples by word, with the largest weight in each block."""
-        slots = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)
-        cells = self.terms.astype(np.int64) * (len(self.ids) + 1) + slots
-        by_term = np.argsort(cells)
-        self.slots, self.postings = slots[by_term], self.values[by_term]
-        self.first = np.concatenate([[0], np.bincount(self.terms, minlength=len(self.worth)).cumsum()])
-        cells = self.terms[by_term].astype(np.int64) * (len(self.ids) + 1) + self.slots // BLOCK
-        edges = np.flatnonzero(np.diff(cells, prepend=-1))
+        # Entries lie in the order of the examples, which a stable sort keeps within each word.
+        by_term = np.argsort(self.terms, kind="stable").astype(np.int32)
+        self.postings = self.values[by_term]
+        self.slots = np.repeat(np.arange(len(self.ids), dtype=np.int32), self.lengths)[by_term]
+        terms = self.terms[by_term]
+        del by_term
+        self.first = np.searchsorted(terms, np.arange(len(self.worth) + 1, dtype=np.int32))
+        blocks = self.slots // BLOCK
+        starts = np.ones(len(terms), dtype=bool)
+        starts[1:] = (terms[1:] != terms[:-1]) | (blocks[1:] != blocks[:-1])
+        edges = np.flatnonzero(starts)
         self.most = np.maximum.reduceat(self.postings, edges) if len(edges) else self.postings
-        self.blocks = self.slots[edges] // BLOCK
+        self.blocks = blocks[edges]
         self.first_block = np.searchsorted(edges, self.first)
         # The weights of the text being compared; zero in between.
         self.own = np.zeros(len(self.worth))
 
+    def forget(self) -> None:
+        """Drops what searching has listed and remembered; the next search lists it again."""
+        for name in LISTED:
+            self.__dict__.pop(name, None)
+        self.vocabulary.known.clear()
+
     def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers and weights of a text, scaled to length 1 with the words that no example holds."""
         terms = self.vocabulary.numbers(counts)
@@ -154,6 +167,8 @@ class ExampleIndex:
 
     def nearest(self, counts: Counter, leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the nearest examples, nearest first; ties go to the earlier place."""
+        if "own" not in self.__dict__:
+            self.list_postings()
         terms, values = self.vector(counts)
         sizes = self.first[terms + 1] - self.first[terms]
         # Examples have length 1, so words add at most the length of their part of the text's vector.  Those that
@@ -207,6 +222,23 @@ class ExampleIndex:
         return float(np.interp(share, x, np.maximum.accumulate(y))), [self.ids[n] for n in found[:5]]
 
 
+@contextmanager
+def opened(shared: Broadcast) -> Iterator[ExampleIndex]:
+    """A broadcast index for the length of one task.
+
+    Spark keeps workers between tasks, more of them than run at a time, and each
+    keeps the broadcasts it has read.  So an idle one holds the examples only.
+    """
+    index = shared.value
+    index.list_postings()
+    return_free_memory()
+    try:
+        yield index
+    finally:
+        index.forget()
+        return_free_memory()
+
+
 def held_out(id_col: str) -> F.Column:
     """Whether a row is kept for testing: the CRC-32 of its id as text is 2 modulo 4."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2
@@ -314,12 +346,14 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
 
     # Every example's votes without itself.
     places = {id_: n for n, id_ in enumerate(index.ids)}
+    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            ids = batch["doc_id"].to_pylist()
-            shares = [index.votes(vocabulary.terms(text), places[n])[0] for n, text in zip(ids, as_bytes(batch["text"]), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(shares, pa.float64()), batch["toxic"]], ["share", "toxic"])
+        with opened(shared) as index:
+            for batch in slices(batches):
+                ids = batch["doc_id"].to_pylist()
+                shares = [index.votes(index.vocabulary.terms(text), places[n])[0] for n, text in zip(ids, as_bytes(batch["text"]), strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(shares, pa.float64()), batch["toxic"]], ["share", "toxic"])
 
     shares = examples.repartition(max(1, len(index.ids) // 1024)).mapInArrow(vote, "share double, toxic int").toArrow()
     index.calibrate(shares["share"].to_numpy(), shares["toxic"].to_numpy())
@@ -333,15 +367,19 @@ def score(docs: DataFrame, index: ExampleIndex, threshold: float = THRESHOLD) ->
     the share of toxic ones among such examples; repeated rows score alike, other
     columns are ignored, and an empty table gives an empty result.
     """
+    # Inside the function the index would arrive as bytes that stay beside it.
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            scores = [index.score(text) for text in as_bytes(batch["text"])]
-            values = [value for value, _ in scores]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(values, pa.float64()), pa.array([int(v >= threshold) for v in values], pa.int32()),
-                 pa.array([near for _, near in scores], pa.list_(batch["doc_id"].type))],
-                ["doc_id", "score", "predicted", "evidence"],
-            )
+        with opened(shared) as index:
+            for batch in slices(batches):
+                scores = [index.score(text) for text in as_bytes(batch["text"])]
+                values = [value for value, _ in scores]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(values, pa.float64()), pa.array([int(v >= threshold) for v in values], pa.int32()),
+                     pa.array([near for _, near in scores], pa.list_(batch["doc_id"].type))],
+                    ["doc_id", "score", "predicted", "evidence"],
+                )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -351,12 +389,13 @@ def score(docs: DataFrame, index: ExampleIndex, threshold: float = THRESHOLD) ->
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text scores as toxic, same columns."""
-    index = train(docs, labels)
+    shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels))
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            keep = [index.score(text)[0] < THRESHOLD for text in as_bytes(batch["text"])]
-            yield batch.filter(pa.array(keep, pa.bool_()))
+        with opened(shared) as index:
+            for batch in slices(batches):
+                keep = [index.score(text)[0] < THRESHOLD for text in as_bytes(batch["text"])]
+                yield batch.filter(pa.array(keep, pa.bool_()))
 
     return docs.mapInArrow(clean, docs.schema)
 
